@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airloom.functions.parsing import parse_date, valid_hhmm
 from airloom.functions.time import hour_from_index, hour_index, reading_hour
 from airloom.operators.joins import bounded_broadcast
-from airloom.plans.inputs import current_readings, parsed_readings
+from airloom.plans.inputs import CURRENT_READINGS_SQL, current_readings, parsed_readings
 from airloom.schemas import MONITOR, SITE
 
 # Concentration thresholds per parameter code used by exceedance counts and
@@ -455,3 +455,126 @@ def stratified_sample(cur: DataFrame, fraction: float = 0.01, keep_whole_below:
 def sample_readings_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible one-percent sample of current readings, stratified by state and parameter."""
     return stratified_sample(current_readings(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+_MONITOR_SQL = "state_code, county_code, site_num, parameter_code, poc"
+
+ANNUAL_SITE_MEANS_CHANGE_SQL = CURRENT_READINGS_SQL + f""",
+yearly AS (
+    SELECT {_MONITOR_SQL}, CAST(year(date_gmt) AS INTEGER) AS year, count(*) AS valid_hours,
+           avg(sample_measurement) AS mean_value
+    FROM current_readings WHERE sample_measurement IS NOT NULL GROUP BY ALL
+)
+SELECT a.*, b.mean_value AS prev_mean, a.mean_value - b.mean_value AS change
+FROM yearly a LEFT JOIN yearly b
+  ON a.state_code = b.state_code AND a.county_code = b.county_code AND a.site_num = b.site_num
+ AND a.parameter_code = b.parameter_code AND a.poc IS NOT DISTINCT FROM b.poc AND b.year = a.year - 1
+"""
+
+SITE_MONTHLY_MEANS_SQL = CURRENT_READINGS_SQL + f"""
+SELECT {_MONITOR_SQL}, CAST(date_trunc('month', date_gmt) AS DATE) AS month_start, count(*) AS valid_hours,
+       avg(sample_measurement) AS mean_value, max(sample_measurement) AS max_value
+FROM current_readings WHERE sample_measurement IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_SUMMARY_SQL = CURRENT_READINGS_SQL + f""",
+v AS (
+    SELECT {_MONITOR_SQL},
+           CASE WHEN length(date_local) = 10 AND substr(date_local, 5, 1) = '-' AND substr(date_local, 8, 1) = '-'
+                THEN TRY_CAST(date_local AS DATE) END AS d,
+           CAST(substr(time_local, 1, 2) AS INTEGER) AS h, sample_measurement AS x
+    FROM current_readings
+    WHERE sample_measurement IS NOT NULL AND regexp_full_match(time_local, '([01][0-9]|2[0-3]):[0-5][0-9]')
+)
+SELECT {_MONITOR_SQL}, d AS date_local, count(*) AS valid_hours, avg(x) AS mean_value, max(x) AS max_value,
+       CAST(arg_min(h, (-x, h)) AS INTEGER) AS max_hour
+FROM v WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+DIURNAL_PROFILE_SQL = CURRENT_READINGS_SQL + """
+SELECT state_code, parameter_code, CAST(substr(time_local, 1, 2) AS INTEGER) AS local_hour, count(*) AS readings,
+       avg(sample_measurement) AS mean_value
+FROM current_readings
+WHERE sample_measurement IS NOT NULL AND regexp_full_match(time_local, '([01][0-9]|2[0-3]):[0-5][0-9]')
+GROUP BY ALL
+"""
+
+EXCEEDANCE_HOURS_SQL = CURRENT_READINGS_SQL + """,
+thresholds(parameter_code, thr) AS (VALUES (40120, 100.0), (40130, 75.0), (40140, 0.070), (40170, 35.0))
+SELECT state_code, county_code, site_num, c.parameter_code, CAST(year(date_gmt) AS INTEGER) AS year,
+       count(*) AS valid_hours, count(*) FILTER (WHERE sample_measurement > thr) AS hours_over,
+       max(sample_measurement) AS max_value
+FROM current_readings c JOIN thresholds t ON c.parameter_code = t.parameter_code
+WHERE sample_measurement IS NOT NULL GROUP BY ALL
+"""
+
+TOP_SITES_BY_MEAN_SQL = CURRENT_READINGS_SQL + """,
+site_year AS (
+    SELECT parameter_code, CAST(year(date_gmt) AS INTEGER) AS year, state_code, county_code, site_num,
+           count(*) AS valid_hours, avg(sample_measurement) AS mean_value
+    FROM current_readings WHERE sample_measurement IS NOT NULL GROUP BY ALL HAVING count(*) >= 100
+)
+SELECT * FROM (
+    SELECT parameter_code, year,
+           CAST(row_number() OVER (PARTITION BY parameter_code, year
+                                   ORDER BY mean_value DESC, state_code, county_code, site_num) AS INTEGER) AS rank,
+           state_code, county_code, site_num, mean_value, valid_hours
+    FROM site_year
+) WHERE rank <= 10
+"""
+
+HOURLY_COMPLETENESS_SQL = CURRENT_READINGS_SQL + f""",
+per_hour AS (
+    SELECT {_MONITOR_SQL}, hour, max(CAST(sample_measurement IS NOT NULL AS INTEGER)) AS ok
+    FROM current_readings WHERE hour IS NOT NULL GROUP BY ALL
+),
+per_q AS (
+    SELECT {_MONITOR_SQL}, CAST(year(hour) AS INTEGER) AS year, CAST(quarter(hour) AS INTEGER) AS quarter,
+           sum(ok) AS valid_hours, count(*) AS reported_hours
+    FROM per_hour GROUP BY ALL
+)
+SELECT *, CAST(24 * date_diff('day', make_date(year, (quarter - 1) * 3 + 1, 1),
+                               make_date(year, (quarter - 1) * 3 + 1, 1) + INTERVAL 3 MONTH) AS INTEGER)
+          AS quarter_hours,
+       100.0 * valid_hours / (24 * date_diff('day', make_date(year, (quarter - 1) * 3 + 1, 1),
+                                             make_date(year, (quarter - 1) * 3 + 1, 1) + INTERVAL 3 MONTH))
+          AS capture_pct
+FROM per_q
+"""
+
+REPORTING_GAPS_SQL = CURRENT_READINGS_SQL + f""",
+hours AS (SELECT DISTINCT {_MONITOR_SQL}, hour FROM current_readings WHERE hour IS NOT NULL),
+steps AS (
+    SELECT *, lag(hour) OVER (PARTITION BY {_MONITOR_SQL} ORDER BY hour) AS prev FROM hours
+)
+SELECT {_MONITOR_SQL}, prev + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, hour) - 1 AS BIGINT) AS gap_hours
+FROM steps WHERE date_diff('hour', prev, hour) > 1
+"""
+
+GAS_MET_HOURLY_JOIN_SQL = CURRENT_READINGS_SQL + """,
+met AS (
+    SELECT state_code, county_code, site_num, date_gmt, time_gmt,
+           arg_min_null(sample_measurement, poc) FILTER (WHERE parameter_code = 60110) AS wind_speed,
+           arg_min_null(sample_measurement, poc) FILTER (WHERE parameter_code = 60120) AS wind_direction,
+           arg_min_null(sample_measurement, poc) FILTER (WHERE parameter_code = 60130) AS temperature
+    FROM current_readings WHERE feed = 'met' AND parameter_code IN (60110, 60120, 60130)
+    GROUP BY ALL
+)
+SELECT g.state_code, g.county_code, g.site_num, g.parameter_code, g.poc, g.date_gmt, g.time_gmt,
+       g.sample_measurement AS value, m.wind_speed, m.wind_direction, m.temperature
+FROM current_readings g
+LEFT JOIN met m ON g.state_code = m.state_code AND g.county_code = m.county_code AND g.site_num = m.site_num
+               AND g.date_gmt = m.date_gmt AND g.time_gmt = m.time_gmt
+WHERE g.feed = 'gases' AND g.sample_measurement IS NOT NULL
+"""
+
+POLLUTION_WIND_ROSE_SQL = GAS_MET_HOURLY_JOIN_SQL.replace(
+    "SELECT g.state_code, g.county_code", "), joined AS (SELECT g.state_code, g.county_code", 1
+).replace("    GROUP BY ALL\n)\n), joined", "    GROUP BY ALL\n), joined") + """)
+SELECT state_code, county_code, site_num, parameter_code,
+       CAST(floor(((CAST(wind_direction AS DOUBLE) + 22.5) % 360 + 360) % 360 / 45) AS INTEGER) AS sector,
+       count(*) AS readings, avg(value) AS mean_value, avg(wind_speed) AS mean_wind_speed
+FROM joined WHERE wind_direction IS NOT NULL GROUP BY ALL
+"""

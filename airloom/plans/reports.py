@@ -15,7 +15,9 @@ from airloom.functions.parsing import parse_date, valid_hhmm
 from airloom.functions.time import combine_datetime, minute_index
 from airloom.operators.conform import conform_readings, yearly_modal_pairs
 from airloom.operators.joins import bounded_broadcast, null_safe_join
-from airloom.plans.inputs import monitor_sites, parameter_codes, parsed_readings
+from airloom.plans.inputs import (
+    CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, monitor_sites, parameter_codes, parsed_readings,
+)
 from airloom.schemas import SITE
 
 
@@ -221,3 +223,92 @@ def site_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of each site's yearly modal position as validity periods."""
     return location_history(parsed_readings(spark, data_dir))
 
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+PARAMETER_NAME_CONFLICTS_SQL = PARSED_READINGS_SQL + """,
+per_name AS (
+    SELECT parameter_code, parameter_name, count(*) AS rows, min(date_gmt) AS first_date, max(date_gmt) AS last_date
+    FROM readings WHERE parameter_code IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM per_name
+WHERE parameter_code IN (SELECT parameter_code FROM per_name GROUP BY 1 HAVING count(parameter_name) >= 2)
+"""
+
+METHOD_CODE_CONFLICTS_SQL = PARSED_READINGS_SQL + """,
+per_pair AS (
+    SELECT method_code, method_type, method_name, count(*) AS rows, count(DISTINCT parameter_code) AS parameters
+    FROM readings WHERE method_code IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM per_pair WHERE method_code IN (SELECT method_code FROM per_pair GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+UNIT_MISMATCH_SQL = PARSED_READINGS_SQL + """,
+units AS (
+    SELECT parameter_code, units_of_measure, count(*) AS rows FROM readings
+    WHERE parameter_code IS NOT NULL GROUP BY ALL
+)
+SELECT u.parameter_code, u.units_of_measure, u.rows, p.standard_units,
+       coalesce(u.units_of_measure = p.standard_units, false) AS matches
+FROM units u LEFT JOIN parameter_codes p ON u.parameter_code = p.parameter_code
+"""
+
+COUNTY_NAME_VARIANTS_SQL = PARSED_READINGS_SQL + """,
+pairs AS (
+    SELECT state_code, county_code, site_num, state_name, county_name, count(*) AS rows
+    FROM readings WHERE state_code IS NOT NULL AND county_code IS NOT NULL AND site_num IS NOT NULL
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY state_code, county_code, site_num) AS n_pairs,
+           row_number() OVER (PARTITION BY state_code, county_code, site_num
+                              ORDER BY rows DESC, state_name ASC NULLS LAST, county_name ASC NULLS LAST) AS pos
+    FROM pairs
+)
+SELECT r.state_code, r.county_code, r.site_num, r.state_name, r.county_name, r.rows, r.pos = 1 AS canonical,
+       CASE WHEN m.site_id IS NULL THEN NULL
+            ELSE coalesce(r.state_name = m.state_name AND r.county_name = m.county_name, false) END
+           AS matches_registry
+FROM ranked r LEFT JOIN monitor_sites m
+  ON r.state_code = m.state_code AND r.county_code = m.county_code AND r.site_num = m.site_num
+WHERE r.n_pairs >= 2
+"""
+
+INACTIVE_REGISTERED_SITES_SQL = PARSED_READINGS_SQL + """,
+years AS (
+    SELECT state_code, county_code, site_num, max(extracted_year) AS last_year FROM readings
+    WHERE state_code IS NOT NULL AND county_code IS NOT NULL AND site_num IS NOT NULL GROUP BY ALL
+)
+SELECT m.site_id, y.last_year, m.close_date
+FROM monitor_sites m LEFT JOIN years y
+  ON m.state_code = y.state_code AND m.county_code = y.county_code AND m.site_num = y.site_num
+WHERE y.last_year IS NULL OR y.last_year < (SELECT max(extracted_year) FROM readings)
+"""
+
+SITE_COORDINATE_VOTES_SQL = PARSED_READINGS_SQL + """,
+votes AS (
+    SELECT extracted_year, state_code, county_code, site_num,
+           CAST(round(latitude, 5) AS FLOAT) AS latitude, CAST(round(longitude, 5) AS FLOAT) AS longitude,
+           count(*) AS readings
+    FROM readings WHERE state_code IS NOT NULL AND extracted_year IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY extracted_year, state_code, county_code, site_num
+                                ORDER BY readings DESC) AS INTEGER) AS vote_rank
+    FROM votes
+)
+SELECT *, vote_rank = 1 AND count(*) FILTER (WHERE vote_rank = 1)
+          OVER (PARTITION BY extracted_year, state_code, county_code, site_num) > 1 AS tied
+FROM ranked
+"""
+
+GRID_CELL_COVERAGE_SQL = CONFORMED_READINGS_SQL + """,
+cells AS (
+    SELECT CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+           extracted_year, state_code, county_code, site_num, count(*) AS n
+    FROM conformed
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+    GROUP BY ALL
+)
+SELECT cell_lat, cell_lon, extracted_year, count(*) AS sites, sum(n) AS readings FROM cells GROUP BY ALL
+"""

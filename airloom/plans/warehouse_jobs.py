@@ -19,7 +19,7 @@ from airloom.functions.parsing import batch_year
 from airloom.operators.conform import conform_readings, conform_year
 from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
 from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts
-from airloom.plans.inputs import raw_readings
+from airloom.plans.inputs import CONFORMED_READINGS_SQL, raw_readings
 from airloom.sources.feeds import spread_input
 from airloom.schemas import FACT_COLUMNS, FEEDS, SITE
 from airloom.session import fresh_folder
@@ -309,3 +309,116 @@ __all__ = [
     "load_year_star", "rebuild_warehouse_full", "reload_year_idempotent", "resume_backfill_after_stop",
     "refresh_years_after_late_batch", "readings_in_time_order", "reading_location_counts_year",
 ]
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+
+CONFORM_YEAR_READINGS_SQL = CONFORMED_READINGS_SQL + f"""
+SELECT * FROM conformed WHERE extracted_year = {DEFAULT_YEAR}
+"""
+
+DIM_UNIT_MEMBERS_SQL = CONFORMED_READINGS_SQL + """
+SELECT DISTINCT sha256(units_of_measure) AS unit_surr_key, units_of_measure
+FROM conformed WHERE units_of_measure IS NOT NULL
+"""
+
+DIM_UNCERTAINTY_MEMBERS_SQL = CONFORMED_READINGS_SQL + """
+SELECT DISTINCT sha256(coalesce(uncertainty, 'NULL')) AS uncert_surr_key, uncertainty FROM conformed
+"""
+
+DIM_METHOD_MEMBERS_SQL = CONFORMED_READINGS_SQL + """
+SELECT DISTINCT sha256(concat_ws('_', method_type, method_code, method_name)) AS method_surr_key,
+       method_code, method_type, method_name
+FROM conformed
+"""
+
+DIM_DATETIME_MEMBERS_SQL = CONFORMED_READINGS_SQL + """
+SELECT DISTINCT sha256(strftime(combined_datetime, '%Y-%m-%d %H:%M:%S')) AS date_surr_key, combined_datetime,
+       CAST(combined_datetime AS DATE) AS extracted_date, CAST(day(combined_datetime) AS INTEGER) AS dayOfMonth,
+       CAST(month(combined_datetime) AS INTEGER) AS extracted_month,
+       CAST(year(combined_datetime) AS INTEGER) AS extracted_year,
+       CAST(hour(combined_datetime) AS INTEGER) AS extracted_hour,
+       CAST(minute(combined_datetime) AS INTEGER) AS extracted_minute,
+       CAST(second(combined_datetime) AS INTEGER) AS extracted_second
+FROM conformed WHERE combined_datetime IS NOT NULL
+"""
+
+DIM_PARAMETER_MEMBERS_SQL = CONFORMED_READINGS_SQL + """,
+first_year AS (
+    SELECT parameter_code, min(extracted_year) AS y FROM conformed WHERE parameter_code IS NOT NULL GROUP BY 1
+),
+named AS (
+    SELECT c.parameter_code, min(c.parameter_name) AS parameter_name
+    FROM conformed c JOIN first_year f ON c.parameter_code = f.parameter_code AND c.extracted_year = f.y
+    GROUP BY 1
+)
+SELECT sha256(concat_ws('_', parameter_code, parameter_name)) AS parameter_surr_key, parameter_code, parameter_name
+FROM named
+"""
+
+DIM_LOCATION_MEMBERS_SQL = CONFORMED_READINGS_SQL + """,
+complete AS (
+    SELECT * FROM conformed WHERE county_code IS NOT NULL AND site_num IS NOT NULL
+),
+first_year AS (
+    SELECT state_code, county_code, site_num, min(extracted_year) AS y FROM complete GROUP BY ALL
+),
+names AS (
+    SELECT c.state_code, c.county_code, c.site_num, c.latitude, c.longitude, c.state_name, c.county_name,
+           count(*) AS n
+    FROM complete c JOIN first_year f
+      ON c.state_code = f.state_code AND c.county_code = f.county_code AND c.site_num = f.site_num
+     AND c.extracted_year = f.y
+    GROUP BY ALL
+),
+best AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY state_code, county_code, site_num
+                                     ORDER BY n DESC, state_name ASC NULLS LAST, county_name ASC NULLS LAST) AS rn
+        FROM names
+    ) WHERE rn = 1
+)
+SELECT sha256(concat_ws('_', state_code, county_code, site_num)) AS location_surr_key,
+       state_code, county_code, site_num, latitude, longitude, state_name, county_name
+FROM best
+"""
+
+LOAD_YEAR_STAR_SQL = CONFORMED_READINGS_SQL + f""",
+year_rows AS (SELECT * FROM conformed WHERE extracted_year = {DEFAULT_YEAR}),
+param AS (SELECT parameter_code, min(parameter_name) AS parameter_name FROM year_rows GROUP BY 1)
+SELECT sha256(concat_ws('_', r.state_code, r.county_code, r.site_num, r.units_of_measure, r.parameter_code,
+                        coalesce(r.uncertainty, 'NULL'), strftime(r.combined_datetime, '%Y-%m-%d %H:%M:%S'),
+                        r.method_code)) AS fact_surr_key,
+       r.sample_measurement,
+       sha256(r.units_of_measure) AS unit_surr_key,
+       sha256(coalesce(r.uncertainty, 'NULL')) AS uncert_surr_key,
+       CASE WHEN r.parameter_code IS NOT NULL
+            THEN sha256(concat_ws('_', r.parameter_code, p.parameter_name)) END AS parameter_surr_key,
+       sha256(concat_ws('_', r.method_type, r.method_code, r.method_name)) AS method_surr_key,
+       CASE WHEN r.county_code IS NOT NULL AND r.site_num IS NOT NULL
+            THEN sha256(concat_ws('_', r.state_code, r.county_code, r.site_num)) END AS location_surr_key,
+       sha256(strftime(r.combined_datetime, '%Y-%m-%d %H:%M:%S')) AS date_surr_key,
+       {DEFAULT_YEAR} AS load_year
+FROM year_rows r LEFT JOIN param p ON r.parameter_code = p.parameter_code
+"""
+
+READING_LOCATION_COUNTS_YEAR_SQL = CONFORMED_READINGS_SQL + f""",
+year_rows AS (
+    SELECT * FROM conformed WHERE extracted_year = {DEFAULT_YEAR} AND county_code IS NOT NULL AND site_num IS NOT NULL
+),
+names AS (
+    SELECT state_code, county_code, site_num, latitude, longitude, state_name, county_name, count(*) AS n
+    FROM year_rows GROUP BY ALL
+),
+sites AS (
+    SELECT state_code, county_code, site_num, latitude, longitude, state_name, county_name,
+           sum(n) OVER (PARTITION BY state_code, county_code, site_num) AS total_readings,
+           row_number() OVER (PARTITION BY state_code, county_code, site_num
+                              ORDER BY n DESC, state_name ASC NULLS LAST, county_name ASC NULLS LAST) AS rn
+    FROM names
+)
+SELECT state_name, county_name, latitude, longitude, sum(total_readings) AS total_readings
+FROM sites
+WHERE rn = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
+GROUP BY ALL
+"""

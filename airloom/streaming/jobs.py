@@ -20,20 +20,21 @@ from airloom.operators.versions import version_order
 from airloom.plans.analytics import EXCEEDANCE_THRESHOLDS, threshold_column
 from airloom.schemas import FEED_TABLES, FEEDS, MONITOR, RAW_COLUMNS, RAW_SCHEMA, READING_KEY, SITE
 from airloom.session import fresh_folder
-from airloom.sources.feeds import table_path
 from airloom.sources.silver import parse_readings, read_silver, silver_path
 
 
-def raw_stream(spark: SparkSession, source: str, feed: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one raw feed; ``source`` is the feed's table folder or file."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+def raw_stream(spark: SparkSession, source: tuple[str, str], feed: str, max_files: int | None = None) -> DataFrame:
+    """A file stream of one raw feed: the files of folder ``source[0]`` whose names match ``source[1]``."""
+    folder, pattern = source
+    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source).select(*RAW_COLUMNS)
+    return reader.parquet(folder).select(*RAW_COLUMNS)
 
 
-def feed_sources(data_dir: str) -> dict[str, str]:
-    return {feed: table_path(data_dir, FEED_TABLES[feed]) for feed in FEEDS}
+def feed_sources(data_dir: str) -> dict[str, tuple[str, str]]:
+    """Stream sources of both feeds in a folder of tables (each feed's files share a name prefix)."""
+    return {feed: (data_dir.rstrip("/"), f"{FEED_TABLES[feed]}*.parquet") for feed in FEEDS}
 
 
 def _run(query) -> None:
@@ -85,7 +86,7 @@ def upsert_version(batch: DataFrame, root: str, keys: list[str], epoch: int, com
 
 
 # -- jobs ----------------------------------------------------------------------------------------
-def ingest_to_silver(spark: SparkSession, sources: dict[str, str], silver_root: str, checkpoint_root: str,
+def ingest_to_silver(spark: SparkSession, sources: dict[str, tuple[str, str]], silver_root: str, checkpoint_root: str,
                      max_files: int | None = None) -> None:
     """Stream each raw feed into its silver table (partitioned by GMT year) until the input is drained.
 
@@ -111,12 +112,12 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, f"{root}/silver")
 
 
-def _raw_union(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
+def _raw_union(spark: SparkSession, sources: dict[str, tuple[str, str]], max_files: int | None = None) -> DataFrame:
     frames = [raw_stream(spark, src, f, max_files).withColumn("feed", F.lit(f)) for f, src in sources.items()]
     return frames[0].unionByName(frames[1]) if len(frames) > 1 else frames[0]
 
 
-def dedup_stream(spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str,
+def dedup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], out: str, checkpoint: str,
                  max_files: int | None = None) -> None:
     """Drop exact repeats (all 25 fields and the feed) as rows stream in; first copies go to ``out``."""
     rows = _raw_union(spark, sources, max_files).dropDuplicates(RAW_COLUMNS + ["feed"])
@@ -132,12 +133,12 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select(*RAW_COLUMNS, "feed")
 
 
-def _parsed_union(spark: SparkSession, sources: dict[str, str], max_files: int | None = None) -> DataFrame:
+def _parsed_union(spark: SparkSession, sources: dict[str, tuple[str, str]], max_files: int | None = None) -> DataFrame:
     frames = [parse_readings(raw_stream(spark, src, f, max_files), f) for f, src in sources.items()]
     return frames[0].unionByName(frames[1]) if len(frames) > 1 else frames[0]
 
 
-def daily_counts_stream(spark: SparkSession, sources: dict[str, str], root: str,
+def daily_counts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str,
                         max_files: int | None = None) -> None:
     """Running count of distinct readings per site and GMT day.
 
@@ -178,7 +179,7 @@ def _keyed(rows: DataFrame) -> DataFrame:
                       & F.col("date_gmt").isNotNull())
 
 
-def latest_value_stream(spark: SparkSession, sources: dict[str, str], root: str, max_files: int | None = None) -> None:
+def latest_value_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None) -> None:
     """Each monitor's greatest hour and the current version's value at that hour, updated per micro-batch."""
     rows = _keyed(_parsed_union(spark, sources, max_files))
     h = reading_hour("date_gmt", "time_gmt")
@@ -199,7 +200,7 @@ def stream_latest_value_per_monitor(spark: SparkSession, data_dir: str) -> DataF
     return read_latest(spark, f"{root}/table").select(*MONITOR, "latest_hour", "value")
 
 
-def alerts_stream(spark: SparkSession, sources: dict[str, str], root: str, max_files: int | None = None,
+def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None,
                   thresholds: dict[int, float] = EXCEEDANCE_THRESHOLDS) -> None:
     """Alerts for current readings above their parameter's threshold, withdrawn when corrected below.
 
@@ -228,7 +229,7 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.where(F.col("alert")).select(*MONITOR, "date_gmt", "time_gmt", F.col("value"), "threshold")
 
 
-def late_keys_stream(spark: SparkSession, sources: dict[str, str], root: str, max_files: int | None = None) -> None:
+def late_keys_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None) -> None:
     """Rows per reading key, GMT year and delivery folder, kept current as rows stream in."""
     rows = _parsed_union(spark, sources, max_files).where(F.col("extracted_year").isNotNull()).withColumn(
         "batch", batch_year())
