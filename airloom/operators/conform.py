@@ -56,6 +56,20 @@ def with_combined_datetime(df: DataFrame) -> DataFrame:
     return df.withColumn("combined_datetime", combine_datetime("date_gmt", "time_gmt"))
 
 
+def clean_readings(parsed: DataFrame, digits: int = 5) -> DataFrame:
+    """Timestamp built, unused columns dropped, rows without a state removed, coordinates rounded."""
+    df = with_combined_datetime(parsed).drop(*UNUSED_COLUMNS)
+    df = df.where(F.col("state_code").isNotNull())
+    return round_coordinates(df, digits)
+
+
+def attach_modal_coordinates(cleaned: DataFrame, per_year: bool = True) -> DataFrame:
+    """Give every cleaned row its site's modal pair, voted per GMT year or over all rows."""
+    group = (["extracted_year"] + SITE) if per_year else SITE
+    modal = modal_pairs(coordinate_votes(cleaned, group), group)
+    return apply_modal_coordinates(cleaned, modal, group).select(*CONFORMED_COLUMNS)
+
+
 def conform_readings(parsed: DataFrame, digits: int = 5, per_year: bool = True) -> DataFrame:
     """Clean parsed readings and give every row its site's modal coordinates.
 
@@ -63,12 +77,7 @@ def conform_readings(parsed: DataFrame, digits: int = 5, per_year: bool = True)
     the modal pair is voted within each GMT year (the yearly loader), else
     over all rows together (the earlier full rebuild).
     """
-    df = with_combined_datetime(parsed).drop(*UNUSED_COLUMNS)
-    df = df.where(F.col("state_code").isNotNull())
-    df = round_coordinates(df, digits)
-    group = (["extracted_year"] + SITE) if per_year else SITE
-    modal = modal_pairs(coordinate_votes(df, group), group)
-    return apply_modal_coordinates(df, modal, group).select(*CONFORMED_COLUMNS)
+    return attach_modal_coordinates(clean_readings(parsed, digits), per_year)
 
 
 def conform_year(parsed: DataFrame, year: int, digits: int = 5) -> DataFrame:

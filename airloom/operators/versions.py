@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import batch_year, parse_date
@@ -43,21 +43,33 @@ def version_order(df: DataFrame) -> Column:
     )
 
 
+def version_sort_columns() -> list[Column]:
+    """The winning-version order as sort columns (first row wins)."""
+    return [
+        F.col("_change").desc_nulls_last(), F.col("_batch").desc_nulls_last(),
+        F.col("sample_measurement").desc_nulls_last(), F.col("units_of_measure").asc_nulls_last(),
+        F.col("qualifier").asc_nulls_last(), F.col("date_local").asc_nulls_last(),
+        F.col("time_local").asc_nulls_last(), F.col("source_file").asc_nulls_last(),
+    ]
+
+
 def latest_versions(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One current row per reading key (feed, monitor, GMT date and time text).
 
-    Implemented as one aggregation with ``min_by`` over a composite ordering
-    key: partial aggregation collapses repeats map-side before the shuffle, so
-    even a key repeated millions of times costs one row per task, where a
-    window would sort every copy inside one task.
+    Written as ``row_number() == 1`` over the reading key: Spark plans it with
+    a group limit applied inside each task before the shuffle, so however many
+    copies of one key arrive, each task sends at most one of them, and the
+    sorts run on generated code with plain sort keys.
     """
     payload = CURRENT_PAYLOAD + [c for c in (extra or []) if c not in CURRENT_PAYLOAD]
     keyed = parsed.where(
         F.col("state_code").isNotNull() & F.col("county_code").isNotNull() & F.col("site_num").isNotNull()
         & F.col("parameter_code").isNotNull() & F.col("date_gmt").isNotNull()
     )
-    pay = [F.col(c) if c != "date_of_last_change" else parse_date(F.col(c)).alias(c) for c in payload]
-    best = keyed.groupBy(*READING_KEY).agg(
-        F.min_by(F.struct(*pay), version_order(keyed)).alias("v")
+    keyed = keyed.select(
+        *READING_KEY, *[c for c in payload if c != "date_of_last_change"],
+        parse_date(F.col("date_of_last_change")).alias("_change"), batch_year().alias("_batch"),
     )
-    return best.select(*READING_KEY, *[F.col(f"v.{c}").alias(c) for c in payload])
+    w = Window.partitionBy(*READING_KEY).orderBy(*version_sort_columns())
+    best = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return best.withColumn("date_of_last_change", F.col("_change")).select(*READING_KEY, *payload)

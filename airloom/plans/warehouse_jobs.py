@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import batch_year
-from airloom.operators.conform import conform_readings, conform_year
+from airloom.operators.conform import attach_modal_coordinates, clean_readings, conform_readings, conform_year
 from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
 from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts
 from airloom.plans.inputs import CONFORMED_READINGS_SQL, raw_readings
@@ -63,8 +63,10 @@ def load_year(spark: SparkSession, silver_root: str, wh: Warehouse, year: int, d
     point by raising :class:`StopRequested`, leaving storage as a crash there
     would; a later run of the same year repairs it.
     """
-    conformed = conform_year(read_silver_year(spark, silver_root, year), year, digits)
-    conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+    # The cleaned year is cached once: the modal vote, the six dimension
+    # builds and the facts all read it instead of scanning silver again.
+    cleaned = clean_readings(read_silver_year(spark, silver_root, year), digits).persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = attach_modal_coordinates(cleaned)
     try:
         # The six merges are independent: submit them as concurrent Spark jobs.
         in_parallel([
@@ -93,7 +95,7 @@ def load_year(spark: SparkSession, silver_root: str, wh: Warehouse, year: int, d
         stored = wh.fact().where(F.col("load_year") == F.lit(int(year))).count()
         wh.record_year(year, stored)
     finally:
-        conformed.unpersist()
+        cleaned.unpersist()
 
 
 def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
@@ -121,11 +123,22 @@ def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
 
 
+_SILVER: dict[tuple[str, str], str] = {}
+
+
+def session_silver(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
+    """Silver root for ``data_dir``: built once per session, rebuilt on request."""
+    key = _session_key(spark, data_dir)
+    if rebuild or key not in _SILVER:
+        _SILVER[key] = build_silver(spark, data_dir)
+    return _SILVER[key]
+
+
 def backfilled_warehouse(spark: SparkSession, data_dir: str, rebuild: bool = False) -> tuple[str, Warehouse]:
     """(silver root, warehouse) after a full backfill of ``data_dir``, built once per session."""
     key = _session_key(spark, data_dir)
     if rebuild or key not in _BUILT:
-        silver_root = build_silver(spark, data_dir)
+        silver_root = session_silver(spark, data_dir)
         wh = backfill(spark, silver_root, new_warehouse(spark))
         _BUILT[key] = (silver_root, wh)
     return _BUILT[key]
@@ -145,7 +158,7 @@ def readings_in_time_order(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 def load_year_star(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load one year into an empty warehouse; returns the stored fact rows."""
-    silver_root = build_silver(spark, data_dir)
+    silver_root = session_silver(spark, data_dir)
     wh = new_warehouse(spark)
     load_year(spark, silver_root, wh, year)
     return wh.fact()
@@ -163,7 +176,7 @@ def reload_year_idempotent(spark: SparkSession, data_dir: str, year: int = DEFAU
     The result equals the backfill: the year's partition is replaced, never
     doubled, and the dimension merges add nothing on a rerun.
     """
-    silver_root = build_silver(spark, data_dir)
+    silver_root = session_silver(spark, data_dir)
     wh = backfill(spark, silver_root, new_warehouse(spark))
     try:
         load_year(spark, silver_root, wh, year, stop_after="fact_write")
@@ -175,7 +188,7 @@ def reload_year_idempotent(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 def resume_backfill_after_stop(spark: SparkSession, data_dir: str, stop_year: int = DEFAULT_YEAR) -> DataFrame:
     """A backfill stops during the load of ``stop_year``; the resumed run loads what is not complete."""
-    silver_root = build_silver(spark, data_dir)
+    silver_root = session_silver(spark, data_dir)
     wh = new_warehouse(spark)
     years = silver_years(spark, silver_root)
     backfill(spark, silver_root, wh, [y for y in years if y < stop_year])
@@ -213,7 +226,7 @@ def refresh_years_after_late_batch(spark: SparkSession, data_dir: str) -> DataFr
 def reading_location_counts_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Readings per location for one year loaded alone into an empty warehouse."""
     from airloom.plans.marts import location_counts
-    silver_root = build_silver(spark, data_dir)
+    silver_root = session_silver(spark, data_dir)
     wh = new_warehouse(spark)
     load_year(spark, silver_root, wh, year)
     return location_counts(wh.fact(), wh.table("dim_location"))
@@ -299,7 +312,7 @@ def rebuild_warehouse(spark: SparkSession, silver_root: str, wh: Warehouse, digi
 
 def rebuild_warehouse_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier loader: all years at once, generated keys, two-decimal coordinates; joined back."""
-    silver_root = build_silver(spark, data_dir)
+    silver_root = session_silver(spark, data_dir)
     wh = Warehouse(spark, fresh_folder(spark, "full-warehouse"))
     return rebuild_warehouse(spark, silver_root, wh)
 
