@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airloom.functions.parsing import parse_date, valid_hhmm
 from airloom.functions.time import hour_from_index, hour_index, reading_hour
 from airloom.operators.joins import bounded_broadcast
-from airloom.plans.inputs import CURRENT_READINGS_SQL, current_readings, parsed_readings
+from airloom.plans.inputs import CURRENT_READINGS_SQL, PARSED_READINGS_SQL, current_readings, parsed_readings
 from airloom.schemas import MONITOR, SITE
 
 # Concentration thresholds per parameter code used by exceedance counts and
@@ -578,3 +578,124 @@ SELECT state_code, county_code, site_num, parameter_code,
        count(*) AS readings, avg(value) AS mean_value, avg(wind_speed) AS mean_wind_speed
 FROM joined WHERE wind_direction IS NOT NULL GROUP BY ALL
 """
+
+# One valid value per monitor and hour (the earliest time text of the hour), as the jobs above use.
+_HOUR_VALUES_SQL = CURRENT_READINGS_SQL + f""",
+hv AS (
+    SELECT {_MONITOR_SQL}, hour, arg_min(sample_measurement, time_gmt) AS v
+    FROM current_readings WHERE hour IS NOT NULL AND sample_measurement IS NOT NULL GROUP BY ALL
+)"""
+
+ROLLING_8H_AVERAGE_SQL = _HOUR_VALUES_SQL + f""",
+oz AS (SELECT * FROM hv WHERE parameter_code = 40140),
+ends AS (SELECT DISTINCT {_MONITOR_SQL}, hour + to_hours(k) AS window_end FROM oz, range(0, 8) t(k)),
+win AS (
+    SELECT e.state_code, e.county_code, e.site_num, e.parameter_code, e.poc, e.window_end,
+           CAST(count(*) AS INTEGER) AS valid_hours, avg(CAST(o.v AS DOUBLE)) AS mean_8h
+    FROM ends e JOIN oz o
+      ON e.state_code = o.state_code AND e.county_code = o.county_code AND e.site_num = o.site_num
+     AND e.parameter_code = o.parameter_code AND e.poc = o.poc
+     AND o.hour BETWEEN e.window_end - INTERVAL 7 HOUR AND e.window_end
+    GROUP BY ALL
+)"""
+
+DAILY_MAX_8H_SQL = ROLLING_8H_AVERAGE_SQL + f""",
+rolling AS (SELECT *, window_end - INTERVAL 7 HOUR AS start FROM win WHERE valid_hours >= 6),
+daily AS (
+    SELECT {_MONITOR_SQL}, CAST(start AS DATE) AS date, CAST(count(*) AS INTEGER) AS windows, max(mean_8h) AS max_8h,
+           arg_min(start, (-mean_8h, start)) AS max_start
+    FROM rolling GROUP BY ALL
+)"""
+
+OZONE_FOURTH_HIGHEST_SQL = DAILY_MAX_8H_SQL + f"""
+SELECT {_MONITOR_SQL}, CAST(year(date) AS INTEGER) AS year, CAST(count(*) AS INTEGER) AS days,
+       CASE WHEN count(*) >= 4 THEN list_sort(list(max_8h), 'DESC')[4] END AS fourth_highest
+FROM daily GROUP BY ALL
+"""
+
+DAILY_MAX_8H_SQL = DAILY_MAX_8H_SQL + """
+SELECT * FROM daily
+"""
+
+ROLLING_8H_AVERAGE_SQL = ROLLING_8H_AVERAGE_SQL + """
+SELECT * FROM win WHERE valid_hours >= 6
+"""
+
+STUCK_VALUE_RUNS_SQL = _HOUR_VALUES_SQL + f""",
+marked AS (
+    SELECT *, CASE WHEN lag(hour) OVER w = hour - INTERVAL 1 HOUR AND lag(v) OVER w = v THEN 0 ELSE 1 END AS new_run
+    FROM hv WINDOW w AS (PARTITION BY {_MONITOR_SQL} ORDER BY hour)
+),
+runs AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY {_MONITOR_SQL} ORDER BY hour ROWS UNBOUNDED PRECEDING) AS run
+    FROM marked
+)
+SELECT {_MONITOR_SQL}, min(hour) AS run_start, max(hour) AS run_end, count(*) AS run_hours, any_value(v) AS value
+FROM runs GROUP BY {_MONITOR_SQL}, run HAVING count(*) >= 6
+"""
+
+INTERPOLATE_SHORT_GAPS_SQL = _HOUR_VALUES_SQL + f""",
+nxt AS (
+    SELECT *, lead(hour) OVER w AS next_hour, lead(v) OVER w AS next_v
+    FROM hv WINDOW w AS (PARTITION BY {_MONITOR_SQL} ORDER BY hour)
+),
+holes AS (SELECT *, date_diff('hour', hour, next_hour) - 1 AS n FROM nxt WHERE next_hour IS NOT NULL)
+SELECT {_MONITOR_SQL}, hour + to_hours(k) AS hour,
+       CAST(v AS DOUBLE) + (CAST(next_v AS DOUBLE) - CAST(v AS DOUBLE)) * k / (n + 1) AS value
+FROM holes, range(1, 4) t(k)
+WHERE n BETWEEN 1 AND 3 AND k <= n
+"""
+
+SPIKE_DETECTION_SQL = CURRENT_READINGS_SQL + f""",
+v AS (
+    SELECT {_MONITOR_SQL}, hour, CAST(date_trunc('month', date_gmt) AS DATE) AS month, sample_measurement AS value
+    FROM current_readings WHERE hour IS NOT NULL AND sample_measurement IS NOT NULL
+),
+med AS (SELECT {_MONITOR_SQL}, month, quantile_disc(value, 0.5) AS m FROM v GROUP BY ALL),
+dev AS (
+    SELECT v.*, med.m, abs(CAST(v.value AS DOUBLE) - CAST(med.m AS DOUBLE)) AS dev
+    FROM v JOIN med USING (state_code, county_code, site_num, parameter_code, poc, month)
+),
+mad AS (SELECT {_MONITOR_SQL}, month, quantile_disc(dev, 0.5) AS d FROM dev GROUP BY ALL)
+SELECT {_MONITOR_SQL}, hour, value, m AS month_median, d AS month_mad,
+       (CAST(value AS DOUBLE) - CAST(m AS DOUBLE)) / d AS score
+FROM dev JOIN mad USING (state_code, county_code, site_num, parameter_code, poc, month)
+WHERE d > 0 AND (CAST(value AS DOUBLE) - CAST(m AS DOUBLE)) / d > 10
+"""
+
+HOURS_WITHOUT_READINGS_SQL = PARSED_READINGS_SQL + """,
+hours AS (
+    SELECT DISTINCT make_timestamp(year(date_gmt), month(date_gmt), day(date_gmt),
+                                   CAST(substr(time_gmt, 1, 2) AS INTEGER), 0, 0) AS h
+    FROM readings WHERE date_gmt IS NOT NULL AND regexp_full_match(time_gmt, '([01][0-9]|2[0-3]):[0-5][0-9]')
+),
+steps AS (SELECT h, lag(h) OVER (ORDER BY h) AS prev FROM hours)
+SELECT prev + INTERVAL 1 HOUR AS gap_start, h - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', prev, h) - 1 AS BIGINT) AS hours
+FROM steps WHERE date_diff('hour', prev, h) > 1
+"""
+
+COLLOCATED_POC_AGREEMENT_SQL = CURRENT_READINGS_SQL + """,
+v AS (SELECT * FROM current_readings WHERE sample_measurement IS NOT NULL),
+pairs AS (
+    SELECT a.state_code, a.county_code, a.site_num, a.parameter_code, a.poc AS poc_a, b.poc AS poc_b,
+           CAST(a.sample_measurement AS DOUBLE) AS va, CAST(b.sample_measurement AS DOUBLE) AS vb
+    FROM v a JOIN v b
+      ON a.state_code = b.state_code AND a.county_code = b.county_code AND a.site_num = b.site_num
+     AND a.parameter_code = b.parameter_code AND a.date_gmt = b.date_gmt AND a.time_gmt = b.time_gmt
+     AND a.poc < b.poc
+)
+SELECT state_code, county_code, site_num, parameter_code, poc_a, poc_b, count(*) AS pairs,
+       avg(vb - va) AS mean_diff, avg(abs(vb - va)) AS mean_abs_diff,
+       CASE WHEN count(*) >= 3 AND var_pop(va) > 0 AND var_pop(vb) > 0 THEN corr(va, vb) END AS correlation
+FROM pairs GROUP BY ALL
+"""
+
+PARAMETER_CORRELATION_BY_SITE_SQL = GAS_MET_HOURLY_JOIN_SQL.replace(
+    "SELECT g.state_code, g.county_code", "), joined AS (SELECT g.state_code, g.county_code", 1
+).replace("    GROUP BY ALL\n)\n), joined", "    GROUP BY ALL\n), joined") + """)
+SELECT state_code, county_code, site_num, parameter_code, count(*) AS pairs,
+       CASE WHEN var_pop(CAST(value AS DOUBLE)) > 0 AND var_pop(CAST(wind_speed AS DOUBLE)) > 0
+            THEN corr(CAST(value AS DOUBLE), CAST(wind_speed AS DOUBLE)) END AS correlation
+FROM joined WHERE wind_speed IS NOT NULL GROUP BY ALL HAVING count(*) >= 24
+"""

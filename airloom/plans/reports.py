@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from airloom.functions.geo import great_circle_km
 from airloom.functions.parsing import parse_date, valid_hhmm
-from airloom.functions.time import combine_datetime, minute_index
+from airloom.functions.time import combine_datetime, minute_index, reading_hour
 from airloom.operators.conform import conform_readings, yearly_modal_pairs
 from airloom.operators.joins import bounded_broadcast, null_safe_join
 from airloom.plans.inputs import (
-    CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, monitor_sites, parameter_codes, parsed_readings,
+    CONFORMED_READINGS_SQL, CURRENT_READINGS_SQL, PARSED_READINGS_SQL, current_readings, monitor_sites,
+    parameter_codes, parsed_readings,
 )
-from airloom.schemas import SITE
+from airloom.schemas import MONITOR, SITE
 
 
 def _complete_sites(parsed: DataFrame) -> DataFrame:
@@ -225,6 +226,26 @@ def site_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def inventory(cur: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every monitor with its first and last hour, volume and registry status."""
+    h = reading_hour("date_gmt", "time_gmt")
+    per = cur.groupBy(*MONITOR).agg(
+        F.min(h).alias("first_hour"), F.max(h).alias("last_hour"), F.count(F.lit(1)).alias("rows"),
+        F.count("sample_measurement").alias("valid"))
+    reg = bounded_broadcast(registry.select(*SITE, "open_date", "close_date", F.lit(True).alias("_reg")))
+    j = per.join(reg, SITE, "left")
+    open_ok = (F.to_date("first_hour") >= F.col("open_date")) & (
+        F.col("close_date").isNull() | (F.to_date("last_hour") < F.col("close_date")))
+    return j.select(*MONITOR, "first_hour", "last_hour", "rows", "valid",
+                    F.col("_reg").isNotNull().alias("in_registry"),
+                    F.when(F.col("_reg").isNotNull(), open_ok).alias("registered_open"))
+
+
+def monitor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue every monitor with its reporting period, volume and registry status."""
+    return inventory(current_readings(spark, data_dir), monitor_sites(spark, data_dir))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 PARAMETER_NAME_CONFLICTS_SQL = PARSED_READINGS_SQL + """,
 per_name AS (
@@ -312,3 +333,71 @@ cells AS (
 )
 SELECT cell_lat, cell_lon, extracted_year, count(*) AS sites, sum(n) AS readings FROM cells GROUP BY ALL
 """
+
+MONITOR_INVENTORY_SQL = CURRENT_READINGS_SQL + """,
+per AS (
+    SELECT state_code, county_code, site_num, parameter_code, poc, min(hour) AS first_hour, max(hour) AS last_hour,
+           count(*) AS rows, count(sample_measurement) AS valid
+    FROM current_readings GROUP BY ALL
+)
+SELECT p.*, m.site_id IS NOT NULL AS in_registry,
+       CASE WHEN m.site_id IS NOT NULL
+            THEN CAST(p.first_hour AS DATE) >= m.open_date
+                 AND (m.close_date IS NULL OR CAST(p.last_hour AS DATE) < m.close_date) END AS registered_open
+FROM per p LEFT JOIN monitor_sites m
+  ON p.state_code = m.state_code AND p.county_code = m.county_code AND p.site_num = m.site_num
+"""
+
+REGISTRY_SITE_MISMATCH_SQL = PARSED_READINGS_SQL + """,
+rows_ AS (
+    SELECT * FROM readings WHERE state_code IS NOT NULL AND county_code IS NOT NULL AND site_num IS NOT NULL
+),
+counts AS (SELECT state_code, county_code, site_num, count(*) AS readings FROM rows_ GROUP BY ALL),
+votes AS (
+    SELECT state_code, county_code, site_num, latitude, longitude, count(*) AS n FROM rows_
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0 GROUP BY ALL
+),
+modal AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY state_code, county_code, site_num
+                                     ORDER BY n DESC, latitude, longitude) AS rn FROM votes
+    ) WHERE rn = 1
+)
+SELECT c.state_code, c.county_code, c.site_num, c.readings, s.site_id IS NOT NULL AS in_registry,
+       m.latitude AS modal_latitude, m.longitude AS modal_longitude,
+       2 * 6371.0088 * asin(least(1.0, sqrt(
+           pow(sin(radians(s.latitude - CAST(m.latitude AS DOUBLE)) / 2), 2)
+           + cos(radians(CAST(m.latitude AS DOUBLE))) * cos(radians(s.latitude))
+             * pow(sin(radians(s.longitude - CAST(m.longitude AS DOUBLE)) / 2), 2)))) AS distance_km
+FROM counts c
+LEFT JOIN modal m ON c.state_code = m.state_code AND c.county_code = m.county_code AND c.site_num = m.site_num
+LEFT JOIN monitor_sites s ON c.state_code = s.state_code AND c.county_code = s.county_code AND c.site_num = s.site_num
+"""
+
+LOCAL_TIME_OFFSET_SQL = PARSED_READINGS_SQL + """,
+ok AS (
+    SELECT state_code, county_code, site_num,
+           CAST(floor(date_diff('minute',
+               make_timestamp(year(date_gmt), month(date_gmt), day(date_gmt),
+                              CAST(substr(time_gmt, 1, 2) AS INTEGER), CAST(substr(time_gmt, 4, 2) AS INTEGER), 0),
+               make_timestamp(year(ld), month(ld), day(ld),
+                              CAST(substr(time_local, 1, 2) AS INTEGER), CAST(substr(time_local, 4, 2) AS INTEGER), 0)
+           ) / 60) AS INTEGER) AS "offset"
+    FROM (SELECT *, CASE WHEN length(date_local) = 10 AND substr(date_local, 5, 1) = '-'
+                              AND substr(date_local, 8, 1) = '-' THEN TRY_CAST(date_local AS DATE) END AS ld
+          FROM readings)
+    WHERE state_code IS NOT NULL AND county_code IS NOT NULL AND site_num IS NOT NULL AND ld IS NOT NULL
+      AND date_gmt IS NOT NULL
+      AND regexp_full_match(time_local, '([01][0-9]|2[0-3]):[0-5][0-9]')
+      AND regexp_full_match(time_gmt, '([01][0-9]|2[0-3]):[0-5][0-9]')
+),
+per AS (SELECT state_code, county_code, site_num, "offset", count(*) AS n FROM ok GROUP BY ALL)
+SELECT p.state_code, p.county_code, p.site_num, sum(p.n) AS rows,
+       CAST(arg_min(p."offset", (-p.n, p."offset")) AS INTEGER) AS modal_offset,
+       any_value(s.utc_offset_hours) AS registry_offset,
+       coalesce(sum(p.n) FILTER (WHERE s.utc_offset_hours IS NOT NULL AND p."offset" <> s.utc_offset_hours), 0)
+           AS mismatched_rows
+FROM per p LEFT JOIN monitor_sites s
+  ON p.state_code = s.state_code AND p.county_code = s.county_code AND p.site_num = s.site_num
+GROUP BY p.state_code, p.county_code, p.site_num
+"""
