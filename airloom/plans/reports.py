@@ -401,3 +401,28 @@ FROM per p LEFT JOIN monitor_sites s
   ON p.state_code = s.state_code AND p.county_code = s.county_code AND p.site_num = s.site_num
 GROUP BY p.state_code, p.county_code, p.site_num
 """
+
+SITE_LOCATION_HISTORY_SQL = CONFORMED_READINGS_SQL + """,
+yearly AS (
+    SELECT DISTINCT state_code, county_code, site_num, extracted_year, latitude, longitude FROM conformed
+    WHERE county_code IS NOT NULL AND site_num IS NOT NULL
+),
+marked AS (
+    SELECT *, CASE WHEN lag(extracted_year) OVER w = extracted_year - 1
+                        AND lag(latitude) OVER w IS NOT DISTINCT FROM latitude
+                        AND lag(longitude) OVER w IS NOT DISTINCT FROM longitude THEN 0 ELSE 1 END AS new_run
+    FROM yearly WINDOW w AS (PARTITION BY state_code, county_code, site_num ORDER BY extracted_year)
+),
+runs AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY state_code, county_code, site_num ORDER BY extracted_year
+                                 ROWS UNBOUNDED PRECEDING) AS run
+    FROM marked
+),
+periods AS (
+    SELECT state_code, county_code, site_num, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+           min(extracted_year) AS valid_from_year, max(extracted_year) AS valid_to_year
+    FROM runs GROUP BY state_code, county_code, site_num, run
+)
+SELECT *, valid_to_year = max(valid_to_year) OVER (PARTITION BY state_code, county_code, site_num) AS is_current
+FROM periods
+"""

@@ -19,7 +19,7 @@ from airloom.functions.parsing import batch_year
 from airloom.operators.conform import attach_modal_coordinates, clean_readings, conform_readings, conform_year
 from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
 from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts
-from airloom.plans.inputs import CONFORMED_READINGS_SQL, raw_readings
+from airloom.plans.inputs import CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, raw_readings
 from airloom.sources.feeds import spread_input
 from airloom.schemas import FACT_COLUMNS, FEEDS, SITE
 from airloom.session import fresh_folder
@@ -435,3 +435,131 @@ FROM sites
 WHERE rn = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL AND latitude <> 0 AND longitude <> 0
 GROUP BY ALL
 """
+
+# The warehouse after a backfill, stated directly: every member takes its
+# attributes from the first year it appears in.
+WAREHOUSE_SQL = CONFORMED_READINGS_SQL + """,
+param_first AS (
+    SELECT parameter_code, min(extracted_year) AS y FROM conformed WHERE parameter_code IS NOT NULL GROUP BY 1
+),
+dim_parameter AS (
+    SELECT c.parameter_code, min(c.parameter_name) AS parameter_name
+    FROM conformed c JOIN param_first f ON c.parameter_code = f.parameter_code AND c.extracted_year = f.y
+    GROUP BY 1
+),
+complete AS (SELECT * FROM conformed WHERE county_code IS NOT NULL AND site_num IS NOT NULL),
+site_first AS (SELECT state_code, county_code, site_num, min(extracted_year) AS y FROM complete GROUP BY ALL),
+site_names AS (
+    SELECT c.state_code, c.county_code, c.site_num, c.latitude, c.longitude, c.state_name, c.county_name,
+           count(*) AS n
+    FROM complete c JOIN site_first f
+      ON c.state_code = f.state_code AND c.county_code = f.county_code AND c.site_num = f.site_num
+     AND c.extracted_year = f.y
+    GROUP BY ALL
+),
+dim_location AS (
+    SELECT * EXCLUDE (rn, n) FROM (
+        SELECT *, row_number() OVER (PARTITION BY state_code, county_code, site_num
+                                     ORDER BY n DESC, state_name ASC NULLS LAST, county_name ASC NULLS LAST) AS rn
+        FROM site_names
+    ) WHERE rn = 1
+),
+metrics AS (
+    SELECT sha256(concat_ws('_', c.state_code, c.county_code, c.site_num, c.units_of_measure, c.parameter_code,
+                            coalesce(c.uncertainty, 'NULL'), strftime(c.combined_datetime, '%Y-%m-%d %H:%M:%S'),
+                            c.method_code)) AS fact_surr_key,
+           c.sample_measurement, CAST(c.combined_datetime AS DATE) AS extracted_date,
+           CAST(year(c.combined_datetime) AS INTEGER) AS extracted_year,
+           CAST(month(c.combined_datetime) AS INTEGER) AS extracted_month,
+           p.parameter_name, l.state_name, l.county_name
+    FROM conformed c
+    JOIN dim_parameter p ON c.parameter_code = p.parameter_code
+    JOIN dim_location l ON c.state_code = l.state_code AND c.county_code = l.county_code AND c.site_num = l.site_num
+    WHERE c.combined_datetime IS NOT NULL
+)"""
+
+BACKFILL_YEARS_SQL = WAREHOUSE_SQL + """
+SELECT sha256(concat_ws('_', c.state_code, c.county_code, c.site_num, c.units_of_measure, c.parameter_code,
+                        coalesce(c.uncertainty, 'NULL'), strftime(c.combined_datetime, '%Y-%m-%d %H:%M:%S'),
+                        c.method_code)) AS fact_surr_key,
+       c.sample_measurement,
+       sha256(c.units_of_measure) AS unit_surr_key,
+       sha256(coalesce(c.uncertainty, 'NULL')) AS uncert_surr_key,
+       CASE WHEN c.parameter_code IS NOT NULL
+            THEN sha256(concat_ws('_', c.parameter_code, p.parameter_name)) END AS parameter_surr_key,
+       sha256(concat_ws('_', c.method_type, c.method_code, c.method_name)) AS method_surr_key,
+       CASE WHEN c.county_code IS NOT NULL AND c.site_num IS NOT NULL
+            THEN sha256(concat_ws('_', c.state_code, c.county_code, c.site_num)) END AS location_surr_key,
+       sha256(strftime(c.combined_datetime, '%Y-%m-%d %H:%M:%S')) AS date_surr_key,
+       c.extracted_year AS load_year
+FROM conformed c LEFT JOIN dim_parameter p ON c.parameter_code = p.parameter_code
+"""
+
+_KEYS_SQL = BACKFILL_YEARS_SQL.replace("\nSELECT sha256(concat_ws('_', c.state_code", ",\nfacts AS (SELECT sha256(concat_ws('_', c.state_code", 1) + """),
+dims AS (
+    SELECT 'dim_unit' AS table_name, sha256(units_of_measure) AS key_value
+    FROM (SELECT DISTINCT units_of_measure FROM conformed WHERE units_of_measure IS NOT NULL)
+    UNION ALL
+    SELECT 'dim_uncertainty', sha256(coalesce(uncertainty, 'NULL')) FROM (SELECT DISTINCT uncertainty FROM conformed)
+    UNION ALL
+    SELECT 'dim_parameter', sha256(concat_ws('_', parameter_code, parameter_name)) FROM dim_parameter
+    UNION ALL
+    SELECT 'dim_method', sha256(concat_ws('_', method_type, method_code, method_name))
+    FROM (SELECT DISTINCT method_type, method_code, method_name FROM conformed)
+    UNION ALL
+    SELECT 'dim_location', sha256(concat_ws('_', state_code, county_code, site_num)) FROM dim_location
+    UNION ALL
+    SELECT 'dim_datetime', sha256(strftime(combined_datetime, '%Y-%m-%d %H:%M:%S'))
+    FROM (SELECT DISTINCT combined_datetime FROM conformed WHERE combined_datetime IS NOT NULL)
+    UNION ALL
+    SELECT 'fact_aqs', fact_surr_key FROM facts
+)"""
+
+CHECK_PRIMARY_KEYS_SQL = _KEYS_SQL + """
+SELECT table_name, key_value, count(*) AS row_count FROM dims
+GROUP BY ALL HAVING key_value IS NULL OR count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = _KEYS_SQL + """,
+checks AS (
+    SELECT 'unit' AS dimension, f.unit_surr_key AS k, 'dim_unit' AS t FROM facts f
+    UNION ALL SELECT 'uncertainty', uncert_surr_key, 'dim_uncertainty' FROM facts
+    UNION ALL SELECT 'parameter', parameter_surr_key, 'dim_parameter' FROM facts
+    UNION ALL SELECT 'method', method_surr_key, 'dim_method' FROM facts
+    UNION ALL SELECT 'location', location_surr_key, 'dim_location' FROM facts
+    UNION ALL SELECT 'datetime', date_surr_key, 'dim_datetime' FROM facts
+)
+SELECT c.dimension, count(*) AS fact_rows, count(*) FILTER (WHERE c.k IS NULL) AS null_keys,
+       count(*) FILTER (WHERE c.k IS NOT NULL AND d.key_value IS NULL) AS orphan_keys
+FROM checks c LEFT JOIN (SELECT DISTINCT table_name, key_value FROM dims) d
+  ON c.t = d.table_name AND c.k = d.key_value
+GROUP BY c.dimension
+"""
+
+REBUILD_WAREHOUSE_FULL_SQL = PARSED_READINGS_SQL + """,
+kept AS (
+    SELECT state_code, county_code, site_num, parameter_code, parameter_name, sample_measurement,
+           units_of_measure, method_code,
+           CASE WHEN date_gmt IS NOT NULL AND regexp_full_match(time_gmt, '([01][0-9]|2[0-3]):[0-5][0-9]')
+                THEN make_timestamp(year(date_gmt), month(date_gmt), day(date_gmt),
+                                    CAST(substr(time_gmt, 1, 2) AS INTEGER),
+                                    CAST(substr(time_gmt, 4, 2) AS INTEGER), 0) END AS combined_datetime,
+           CAST(round(latitude, 2) AS FLOAT) AS latitude, CAST(round(longitude, 2) AS FLOAT) AS longitude
+    FROM readings WHERE state_code IS NOT NULL
+),
+votes AS (SELECT state_code, county_code, site_num, latitude, longitude, count(*) AS n FROM kept GROUP BY ALL),
+modal AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY state_code, county_code, site_num
+                                     ORDER BY n DESC, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+        FROM votes
+    ) WHERE rn = 1
+),
+names AS (SELECT parameter_code, min(parameter_name) AS parameter_name FROM kept GROUP BY 1)
+SELECT k.state_code, k.county_code, k.site_num, m.latitude, m.longitude, k.parameter_code, p.parameter_name,
+       k.units_of_measure, k.method_code, k.combined_datetime, k.sample_measurement
+FROM kept k
+JOIN modal m ON k.state_code = m.state_code AND k.county_code IS NOT DISTINCT FROM m.county_code
+            AND k.site_num IS NOT DISTINCT FROM m.site_num
+JOIN names p ON k.parameter_code IS NOT DISTINCT FROM p.parameter_code
+"""

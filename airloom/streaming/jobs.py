@@ -18,6 +18,7 @@ from airloom.functions.time import hour_index, reading_hour
 from airloom.operators.joins import null_safe_join
 from airloom.operators.versions import version_order
 from airloom.plans.analytics import EXCEEDANCE_THRESHOLDS, threshold_column
+from airloom.plans.inputs import CURRENT_READINGS_SQL, PARSED_READINGS_SQL
 from airloom.schemas import FEED_TABLES, FEEDS, MONITOR, RAW_COLUMNS, RAW_SCHEMA, READING_KEY, SITE
 from airloom.session import fresh_folder
 from airloom.sources.silver import parse_readings, read_silver, silver_path
@@ -263,3 +264,46 @@ def stream_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-late")
     late_keys_stream(spark, feed_sources(data_dir), root)
     return late_report_from_keys(read_latest(spark, f"{root}/table"))
+
+
+# -- reference SQL (DuckDB): what each stream's final result holds --------------------------
+STREAM_DEDUP_SQL = """
+SELECT DISTINCT *, 'gases' AS feed FROM gas_hourly
+UNION ALL
+SELECT DISTINCT *, 'met' AS feed FROM met_hourly
+"""
+
+STREAM_DAILY_SITE_COUNTS_SQL = PARSED_READINGS_SQL + """
+SELECT state_code, county_code, site_num, date_gmt, count(*) AS readings
+FROM (SELECT DISTINCT state_code, county_code, site_num, date_gmt, feed, parameter_code, poc, time_gmt
+      FROM readings
+      WHERE state_code IS NOT NULL AND county_code IS NOT NULL AND site_num IS NOT NULL AND date_gmt IS NOT NULL)
+GROUP BY ALL
+"""
+
+STREAM_LATEST_VALUE_SQL = CURRENT_READINGS_SQL.replace(
+    "source_file, batch\n    FROM readings", "source_file, batch\n    FROM readings", 1) + """,
+timed AS (
+    SELECT *, CASE WHEN regexp_full_match(time_gmt, '([01][0-9]|2[0-3]):[0-5][0-9]')
+                   THEN make_timestamp(year(date_gmt), month(date_gmt), day(date_gmt),
+                                       CAST(substr(time_gmt, 1, 2) AS INTEGER), 0, 0) END AS h
+    FROM versions
+)
+SELECT state_code, county_code, site_num, parameter_code, poc, h AS latest_hour, sample_measurement AS value
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY state_code, county_code, site_num, parameter_code, poc
+        ORDER BY h DESC, date_of_last_change DESC NULLS LAST, batch DESC NULLS LAST,
+                 sample_measurement DESC NULLS LAST, units_of_measure ASC NULLS LAST, qualifier ASC NULLS LAST,
+                 date_local ASC NULLS LAST, time_local ASC NULLS LAST, source_file ASC NULLS LAST) AS pos
+    FROM timed WHERE h IS NOT NULL
+) WHERE pos = 1
+"""
+
+STREAM_EXCEEDANCE_ALERTS_SQL = CURRENT_READINGS_SQL + """,
+thresholds(parameter_code, threshold) AS (VALUES (40120, 100.0), (40130, 75.0), (40140, 0.070), (40170, 35.0))
+SELECT c.state_code, c.county_code, c.site_num, c.parameter_code, c.poc, c.date_gmt, c.time_gmt,
+       c.sample_measurement AS value, CAST(t.threshold AS DOUBLE) AS threshold
+FROM current_readings c JOIN thresholds t ON c.parameter_code = t.parameter_code
+WHERE c.sample_measurement > t.threshold
+"""
