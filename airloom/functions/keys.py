@@ -31,5 +31,10 @@ def composite_hash_key(*cols) -> Column:
 
 
 def timestamp_hash_key(col) -> Column:
-    """SHA-256 of a timestamp written 'yyyy-MM-dd HH:mm:ss'; null stays null."""
-    return F.sha2(F.date_format(_c(col), "yyyy-MM-dd HH:mm:ss"), 256)
+    """SHA-256 of a TIMESTAMP_NTZ written 'yyyy-MM-dd HH:mm:ss'; null stays null.
+
+    The text comes from a plain cast, which involves no time zone: formatting
+    functions would read the value in the session zone and could move hours
+    that do not exist there (daylight-saving gaps).
+    """
+    return F.sha2(_c(col).cast("string"), 256)

@@ -32,8 +32,15 @@ def coordinate_votes(df: DataFrame, group: list[str]) -> DataFrame:
     return df.groupBy(*group, "latitude", "longitude").agg(F.count(F.lit(1)).alias("readings"))
 
 
-def modal_pairs(votes: DataFrame, group: list[str]) -> DataFrame:
-    """Top-1 pair per group: most readings, then smaller latitude, then longitude, nulls last."""
+def modal_pairs(votes: DataFrame, group: list[str], ties: str = "first") -> DataFrame:
+    """Top-1 pair per group: most readings, then smaller latitude, then longitude, nulls last.
+
+    ``ties='all'`` returns every pair sharing the highest count instead.
+    """
+    if ties == "all":
+        top = votes.groupBy(*group).agg(F.max("readings").alias("_top"))
+        tied = null_safe_join(votes, top, group, "inner").where(F.col("readings") == F.col("_top"))
+        return tied.select(*group, "latitude", "longitude")
     order = F.struct(
         F.negative(F.col("readings")),
         F.col("latitude").isNull(), F.col("latitude"),
@@ -92,3 +99,8 @@ def yearly_modal_pairs(parsed: DataFrame, digits: int = 5) -> DataFrame:
     )
     group = ["extracted_year"] + SITE
     return modal_pairs(coordinate_votes(df, group), group)
+
+
+def repartition_by_site(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by site so each site's rows share a partition (for per-site work downstream)."""
+    return df.repartition(partitions, *SITE) if partitions else df.repartition(*SITE)

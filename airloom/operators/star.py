@@ -126,7 +126,8 @@ def fact_key() -> F.Column:
 
 
 def lookup_keys(conformed: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None,
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                join_keys: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Replace natural keys by surrogate keys looked up in the stored dimensions.
 
     Each lookup is a left join on the dimension's natural key (null-safe for
@@ -134,22 +135,27 @@ def lookup_keys(conformed: DataFrame, dims: dict[str, DataFrame], dim_rows: dict
     multiplied (every stored dimension has one member per lookup key). A
     dimension is broadcast when its row count, taken from ``dim_rows``, is
     within ``max_broadcast_rows``; larger ones are shuffle-joined.
+    ``join_keys`` may narrow a dimension's lookup columns, e.g.
+    ``{"dim_method": ("method_code",)}``; a narrower key that several members
+    share multiplies the facts that match it.
     """
     df = conformed
     for spec in DIMENSION_SPECS:
-        dim = dims[spec.table].select(spec.key, *spec.lookup_key)
+        keys = list((join_keys or {}).get(spec.table, spec.lookup_key))
+        dim = dims[spec.table].select(spec.key, *keys)
         rows = (dim_rows or {}).get(spec.table)
         if rows is not None and rows <= max_broadcast_rows:
             dim = F.broadcast(dim)
         if spec.null_safe:
-            df = null_safe_join(df, dim, list(spec.lookup_key), "left")
+            df = null_safe_join(df, dim, keys, "left")
         else:
-            df = df.join(dim, list(spec.lookup_key), "left")
+            df = df.join(dim, keys, "left")
     return df
 
 
 def build_facts(conformed: DataFrame, dims: dict[str, DataFrame], year: int,
-                dim_rows: dict[str, int] | None = None) -> DataFrame:
+                dim_rows: dict[str, int] | None = None,
+                join_keys: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One fact row per conformed reading of ``year``, with its seven keys and ``load_year``."""
-    keyed = lookup_keys(conformed.withColumn("fact_surr_key", fact_key()), dims, dim_rows)
+    keyed = lookup_keys(conformed.withColumn("fact_surr_key", fact_key()), dims, dim_rows, join_keys=join_keys)
     return _in_table_order(keyed.withColumn("load_year", F.lit(int(year))), "fact_aqs")

@@ -79,27 +79,38 @@ class Warehouse:
         return {name: self.table(name) for name in DIMENSIONS}
 
     # -- writes ------------------------------------------------------------
-    def insert_missing(self, name: str, members: DataFrame, natural_key: list[str]) -> None:
+    def insert_missing(self, name: str, members: DataFrame, natural_key: list[str], null_safe: bool = True) -> None:
         """Insert-only merge: append members whose natural key is not stored yet.
 
-        Keys match null-safe, so a member with a null attribute is stored once.
-        Columns are put in table order before the append.
+        With ``null_safe`` (the default) keys match null to null, so a member
+        with a null attribute is stored once; ``null_safe=False`` compares with
+        plain equality, under which such a member is offered again on every
+        load. Columns are put in table order before the append.
         """
         stored = self.table(name).select(*natural_key)
-        cond = [members[k].eqNullSafe(stored[k]) for k in natural_key]
+        if null_safe:
+            cond = [members[k].eqNullSafe(stored[k]) for k in natural_key]
+        else:
+            cond = [members[k] == stored[k] for k in natural_key]
         new = members.join(stored, cond, "left_anti")
         schema = WAREHOUSE_SCHEMAS[name]
         new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
             self.path(name)
         )
 
-    def replace_fact_year(self, facts: DataFrame, year: int) -> None:
-        """Write one year's facts, replacing that ``load_year`` partition only."""
+    def replace_fact_year(self, facts: DataFrame, year: int, replace_year: bool = True) -> None:
+        """Write one year's facts, replacing that ``load_year`` partition only.
+
+        ``replace_year=False`` appends instead, so a rerun adds the year again.
+        """
         schema = WAREHOUSE_SCHEMAS["fact_aqs"]
+        rows = facts.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).where(
+            F.col("load_year") == F.lit(int(year)))
+        if not replace_year:
+            rows.write.mode("append").partitionBy("load_year").parquet(self.path("fact_aqs"))
+            return
         (
-            facts.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            .where(F.col("load_year") == F.lit(int(year)))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_year")
             .parquet(self.path("fact_aqs"))
