@@ -2,20 +2,19 @@
 
 Sources are file streams over the raw feeds (new files are picked up as they
 land); every query keeps its progress in a checkpoint folder, so a restart
-resumes after the last committed micro-batch. Stateful results are kept in
-tables updated from ``foreachBatch``: each micro-batch writes a new version
-built from the newest version before it, so replaying a batch after a crash
-rewrites the same version and never applies an update twice.
+resumes after the last committed micro-batch. Running results live in Spark's
+state store; ``foreachBatch`` sinks append each micro-batch's updated rows to
+an update log partitioned by batch id, which a replay rewrites in place, and
+readers take the newest row per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import batch_year
 from airloom.functions.time import hour_index, reading_hour
-from airloom.operators.joins import null_safe_join
 from airloom.operators.versions import version_order
 from airloom.plans.analytics import EXCEEDANCE_THRESHOLDS, threshold_column
 from airloom.plans.inputs import CURRENT_READINGS_SQL, PARSED_READINGS_SQL
@@ -44,46 +43,24 @@ def _run(query) -> None:
         raise query.exception()
 
 
-# -- versioned tables written from micro-batches ---------------------------------------------
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root}/v{versions[-1]:010d}")
+# -- update logs written from micro-batches ---------------------------------------------------
+def append_updates(batch: DataFrame, root: str, epoch: int) -> None:
+    """Store one micro-batch's updated result rows as partition ``_epoch=epoch`` of an update log.
 
+    Spark's state store keeps the running results; the sink only writes what
+    changed in the batch, so its cost follows the batch, not the table. A
+    replayed batch overwrites its own partition and is applied once.
+    """
+    (batch.withColumn("_epoch", F.lit(int(epoch)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_epoch").parquet(root))
 
-def upsert_version(batch: DataFrame, root: str, keys: list[str], epoch: int, combine=None) -> None:
-    """Write version ``epoch`` of a keyed table: the newest earlier version with ``batch`` rows replacing theirs.
 
-    ``combine(old, new)`` may merge an old row into the new one first (for
-    running counts); rows of ``batch`` without an old row are kept as they are.
-    """
-    spark = batch.sparkSession
-    earlier = [v for v in _versions(spark, root) if v < epoch]
-    if earlier:
-        old = spark.read.parquet(f"{root}/v{earlier[-1]:010d}")
-        new = combine(old, batch) if combine is not None else batch
-        kept = null_safe_join(old, batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(new.select(*old.columns))
-    else:
-        merged = batch
-    merged.write.mode("overwrite").parquet(f"{root}/v{epoch:010d}")
+def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key in an update log (nulls in keys compare equal)."""
+    log = spark.read.parquet(root)
+    w = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
+    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_epoch")
 
 
 # -- jobs ----------------------------------------------------------------------------------------
@@ -144,26 +121,17 @@ def daily_counts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]]
     """Running count of distinct readings per site and GMT day.
 
     Streaming deduplication keeps each (site, day, feed, parameter, POC,
-    time) once, however late it arrives; each micro-batch then adds its new
-    keys to the stored counts.
+    time) once, however late it arrives; a streaming count per site and day
+    follows, and each micro-batch logs the counts it changed.
     """
     rows = _parsed_union(spark, sources, max_files).where(
         F.col("state_code").isNotNull() & F.col("county_code").isNotNull() & F.col("site_num").isNotNull()
         & F.col("date_gmt").isNotNull())
     firsts = rows.dropDuplicates(SITE + ["date_gmt", "feed", "parameter_code", "poc", "time_gmt"])
-
-    def add(batch: DataFrame, epoch: int) -> None:
-        counts = batch.groupBy(*SITE, "date_gmt").agg(F.count(F.lit(1)).alias("readings"))
-
-        def combine(old, new):
-            j = null_safe_join(new, old.select(*SITE, "date_gmt", F.col("readings").alias("old")),
-                               SITE + ["date_gmt"], "left")
-            return j.select(*SITE, "date_gmt", (F.col("readings") + F.coalesce("old", F.lit(0))).alias("readings"))
-
-        upsert_version(counts, f"{root}/table", SITE + ["date_gmt"], epoch, combine)
-
-    q = (firsts.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
+    counts = firsts.groupBy(*SITE, "date_gmt").agg(F.count(F.lit(1)).alias("readings"))
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
 
@@ -171,7 +139,7 @@ def stream_daily_site_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readings per site and GMT day, kept current as rows stream in."""
     root = fresh_folder(spark, "stream-daily-counts")
     daily_counts_stream(spark, feed_sources(data_dir), root)
-    return read_latest(spark, f"{root}/table").select(*SITE, "date_gmt", "readings")
+    return read_current(spark, f"{root}/table", SITE + ["date_gmt"]).select(*SITE, "date_gmt", "readings")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -189,7 +157,7 @@ def latest_value_stream(spark: SparkSession, sources: dict[str, tuple[str, str]]
     latest = rows.groupBy(*MONITOR).agg(F.min_by(F.struct("hour", "sample_measurement"), order).alias("m"))
     out = latest.select(*MONITOR, F.col("m.hour").alias("latest_hour"), F.col("m.sample_measurement").alias("value"))
     q = (out.writeStream.outputMode("update")
-         .foreachBatch(lambda b, e: upsert_version(b, f"{root}/table", MONITOR, e))
+         .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
@@ -198,7 +166,7 @@ def stream_latest_value_per_monitor(spark: SparkSession, data_dir: str) -> DataF
     """Each monitor's most recent hour and its current value, kept up to date as rows stream in."""
     root = fresh_folder(spark, "stream-latest")
     latest_value_stream(spark, feed_sources(data_dir), root)
-    return read_latest(spark, f"{root}/table").select(*MONITOR, "latest_hour", "value")
+    return read_current(spark, f"{root}/table", MONITOR).select(*MONITOR, "latest_hour", "value")
 
 
 def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None,
@@ -206,8 +174,8 @@ def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root
     """Alerts for current readings above their parameter's threshold, withdrawn when corrected below.
 
     A streaming aggregation keeps the current version per reading key; each
-    micro-batch's changed keys replace their alert rows: kept when above the
-    threshold, removed otherwise.
+    micro-batch logs the keys whose current version changed, flagged when
+    above the threshold, so a later correction below it withdraws the alert.
     """
     rows = _keyed(_parsed_union(spark, sources, max_files)).where(F.col("parameter_code").isin(list(thresholds)))
     cur = rows.groupBy(*READING_KEY).agg(F.min_by(F.col("sample_measurement"), version_order(rows)).alias("value"))
@@ -215,7 +183,7 @@ def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root
     def apply(batch: DataFrame, epoch: int) -> None:
         b = batch.withColumn("threshold", threshold_column(thresholds)).withColumn(
             "alert", F.coalesce(F.col("value") > F.col("threshold"), F.lit(False)))
-        upsert_version(b, f"{root}/table", READING_KEY, epoch)
+        append_updates(b, f"{root}/table", epoch)
 
     q = (cur.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
@@ -226,7 +194,7 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose current version is above its concentration threshold, kept current as rows stream in."""
     root = fresh_folder(spark, "stream-alerts")
     alerts_stream(spark, feed_sources(data_dir), root)
-    t = read_latest(spark, f"{root}/table")
+    t = read_current(spark, f"{root}/table", READING_KEY)
     return t.where(F.col("alert")).select(*MONITOR, "date_gmt", "time_gmt", F.col("value"), "threshold")
 
 
@@ -237,7 +205,7 @@ def late_keys_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], r
     counts = rows.groupBy(*READING_KEY, "extracted_year", "batch").agg(F.count(F.lit(1)).alias("n"))
     keys = READING_KEY + ["extracted_year", "batch"]
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda b, e: upsert_version(b, f"{root}/table", keys, e))
+         .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
@@ -263,7 +231,8 @@ def stream_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arrival counts per feed, year and folder over everything that streamed in."""
     root = fresh_folder(spark, "stream-late")
     late_keys_stream(spark, feed_sources(data_dir), root)
-    return late_report_from_keys(read_latest(spark, f"{root}/table"))
+    keys = READING_KEY + ["extracted_year", "batch"]
+    return late_report_from_keys(read_current(spark, f"{root}/table", keys))
 
 
 # -- reference SQL (DuckDB): what each stream's final result holds --------------------------
