@@ -37,3 +37,17 @@ def test_filters_reach_the_raw_scan(spark, small_dir):
     df = parsed_readings(spark, small_dir).where("feed = 'gases'").select("parameter_code")
     p = plan(df)
     assert "gas_hourly" in p and "met_hourly" not in p
+
+
+def test_year_state_layout_reads_one_slice(spark, small_dir):
+    from airloom.session import fresh_folder
+    from airloom.sources.silver import read_year_state_layout, write_year_state_layout
+    path = fresh_folder(spark, "layout-test")
+    write_year_state_layout(parsed_readings(spark, small_dir), path)
+    df = read_year_state_layout(spark, path).where("extracted_year = 2021 AND state_code = 3")
+    p = plan(df)
+    assert "PartitionFilters" in p and "(extracted_year" in p and "(state_code" in p
+    assert df.count() == parsed_readings(spark, small_dir).where("extracted_year = 2021 AND state_code = 3").count()
+    import os
+    folders = sorted(os.listdir(path))
+    assert "extracted_year=__HIVE_DEFAULT_PARTITION__" in folders
