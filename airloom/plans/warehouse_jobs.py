@@ -21,7 +21,7 @@ from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
 from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts
 from airloom.plans.inputs import CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, raw_readings
 from airloom.sources.feeds import spread_input
-from airloom.schemas import FACT_COLUMNS, FEEDS, SITE
+from airloom.schemas import FEEDS, SITE
 from airloom.session import fresh_folder
 from airloom.sources.silver import parse_readings, read_silver, read_silver_year, silver_years, write_silver
 from airloom.sources.warehouse import Warehouse
@@ -317,11 +317,6 @@ def rebuild_warehouse_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_warehouse(spark, silver_root, wh)
 
 
-__all__ = [
-    "FACT_COLUMNS", "backfill", "backfill_years", "build_silver", "conform_year_readings", "load_year",
-    "load_year_star", "rebuild_warehouse_full", "reload_year_idempotent", "resume_backfill_after_stop",
-    "refresh_years_after_late_batch", "readings_in_time_order", "reading_location_counts_year",
-]
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
