@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import batch_year
-from airloom.operators.conform import attach_modal_coordinates, clean_readings, conform_readings, conform_year
+from airloom.operators.conform import clean_readings, conform_readings, conform_year
 from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
-from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts
+from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts, site_members
 from airloom.plans.inputs import CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, raw_readings
 from airloom.sources.feeds import spread_input
 from airloom.schemas import FEEDS, SITE
@@ -63,14 +63,16 @@ def load_year(spark: SparkSession, silver_root: str, wh: Warehouse, year: int, d
     point by raising :class:`StopRequested`, leaving storage as a crash there
     would; a later run of the same year repairs it.
     """
-    # The cleaned year is cached once: the modal vote, the six dimension
-    # builds and the facts all read it instead of scanning silver again.
+    # The cleaned year is cached once and every step reads it: five
+    # dimensions and the facts need no coordinates, and site members are
+    # built from per-site votes, so no step joins coordinates to every row.
     cleaned = clean_readings(read_silver_year(spark, silver_root, year), digits).persist(StorageLevel.MEMORY_AND_DISK)
-    conformed = attach_modal_coordinates(cleaned)
     try:
+        builders = {spec.table: spec.build for spec in DIMENSION_SPECS}
+        builders["dim_location"] = site_members
         # The six merges are independent: submit them as concurrent Spark jobs.
         in_parallel([
-            (lambda s=spec: wh.insert_missing(s.table, s.build(conformed), list(s.natural_key)))
+            (lambda s=spec: wh.insert_missing(s.table, builders[s.table](cleaned), list(s.natural_key)))
             for spec in DIMENSION_SPECS
         ])
         if stop_after == "dimensions":
@@ -79,7 +81,7 @@ def load_year(spark: SparkSession, silver_root: str, wh: Warehouse, year: int, d
         dims["dim_datetime"] = dims["dim_datetime"].where(F.col("extracted_year") == F.lit(int(year)))
         counts = in_parallel([(lambda df=df: df.count()) for df in dims.values()])
         rows = dict(zip(dims, counts))
-        facts = build_facts(conformed, dims, year, rows)
+        facts = build_facts(cleaned, dims, year, rows)
         if stop_after == "fact_write":
             # A write whose tasks fail part way: the job aborts before commit.
             failing = facts.withColumn(
