@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from airloom.operators.versions import latest_versions
 from airloom.sources.feeds import read_raw_feed, read_table
 from airloom.sources.silver import parse_readings
-from airloom.schemas import FEEDS
+from airloom.schemas import CURRENT_COLUMNS, CURRENT_SCHEMA, FEEDS
+from airloom.session import fresh_folder
 
 
 def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,37 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+# Stored current readings per session and data folder (see stored_current_readings).
+_CURRENT: dict[tuple[str, str], str] = {}
+
+
+def stored_current_readings(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """Current readings of ``data_dir`` as a stored table, partitioned by feed and GMT year.
+
+    Versions are picked once and written below the session's shared folder;
+    later jobs of the session read the stored table, which cuts their lineage,
+    prunes by feed and year, and scans in parallel however the raw files are
+    laid out. ``rebuild`` picks them again.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if rebuild or key not in _CURRENT:
+        path = fresh_folder(spark, "current-readings")
+        current = latest_versions(parsed_readings(spark, data_dir)).withColumn("extracted_year", F.year("date_gmt"))
+        current.select(*CURRENT_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(
+            "feed", "extracted_year").parquet(path)
+        _CURRENT[key] = path
+    return spark.read.schema(CURRENT_SCHEMA).parquet(_CURRENT[key]).select(*CURRENT_COLUMNS)
+
+
 def current_readings(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """One current version per reading key (latest change wins)."""
-    return latest_versions(parsed_readings(spark, data_dir), extra)
+    """One current version per reading key (latest change wins).
+
+    Without ``extra`` columns this is the session's stored table; with them,
+    versions are picked again carrying those columns.
+    """
+    if extra:
+        return latest_versions(parsed_readings(spark, data_dir), extra)
+    return stored_current_readings(spark, data_dir)
 
 
 def monitor_sites(spark: SparkSession, data_dir: str) -> DataFrame:

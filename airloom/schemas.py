@@ -111,3 +111,11 @@ WAREHOUSE_SCHEMAS = {
 }
 
 DIMENSIONS = ["dim_unit", "dim_uncertainty", "dim_parameter", "dim_method", "dim_location", "dim_datetime"]
+
+# Stored current readings: the current-version columns, with the change date
+# as a DATE, partitioned by feed and GMT year.
+CURRENT_SCHEMA = T.StructType(
+    [T.StructField(c, T.DateType() if c == "date_of_last_change" else SILVER_SCHEMA[c].dataType)
+     for c in CURRENT_COLUMNS]
+    + [T.StructField("extracted_year", T.IntegerType())]
+)
