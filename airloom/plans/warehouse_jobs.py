@@ -148,9 +148,13 @@ def backfilled_warehouse(spark: SparkSession, data_dir: str, rebuild: bool = Fal
 
 # -- query jobs ----------------------------------------------------------------------------
 def conform_year_readings(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Union one GMT year of both feeds, clean it and give rows their site's modal coordinates."""
-    from airloom.plans.inputs import parsed_readings
-    return conform_year(parsed_readings(spark, data_dir), year)
+    """Union one GMT year of both feeds, clean it and give rows their site's modal coordinates.
+
+    Reads the year's silver partitions (the session's silver for the folder),
+    as the yearly loader does.
+    """
+    silver_root = session_silver(spark, data_dir)
+    return conform_year(read_silver_year(spark, silver_root, year), year)
 
 
 def readings_in_time_order(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
