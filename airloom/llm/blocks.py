@@ -25,6 +25,7 @@ from airloom.session import fresh_folder
 BLOCK_BYTES = 4 << 20
 #: Text whose keys one range takes, about.
 RANGE_BYTES = 16 << 20
+ROW_BITS = 20
 BLOCK_SCHEMA = "block long, doc_ids array<long>, marks array<long>, others array<string>, starts array<long>, stops array<long>, size long, data binary"
 
 
@@ -53,7 +54,7 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
         (F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")).alias("other"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, number = [], 0, TaskContext.get().partitionId() << 32
+        held, size, number = [], 0, TaskContext.get().partitionId() << 16
 
         def block() -> pd.DataFrame:
             ids, texts, marks, rest = zip(*held)
@@ -65,7 +66,7 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
         for batch in batches:
             for doc_id, text, own, other in zip(batch["doc_id"].astype(object), batch["text"], batch["mark"], batch["other"]):
                 held.append((doc_id, text.encode(), own, other))
-                size += len(held[-1][1])
+                size += len(held[-1][1]) + 16  # an empty text takes room too, so that a block has under 2 ** ROW_BITS
                 if size >= BLOCK_BYTES:
                     yield block()
                     held, size, number = [], 0, number + 1
@@ -78,6 +79,12 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
     return spark.table(name)
 
 
+def restored(found: DataFrame, docs: DataFrame, others: list[str]) -> DataFrame:
+    """The documents' own columns from doc_id, text and the JSON of the others in column ``other``."""
+    rest = F.from_json("other", docs.select(*others).schema)
+    return found.withColumn("other", rest).select(*[F.col("other")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def ranges(blocks: DataFrame) -> int:
     """How many key ranges the blocks' keys are dealt to."""
     size = blocks.agg(F.sum("size")).first()[0] or 0

@@ -3,13 +3,14 @@
 A word is a path through a lattice whose arcs are the pieces of an existing subword
 vocabulary, or one arc for the whole word if the corpus has it. Forward recursion in
 log space adds up all paths. The pieces start from the vocabulary's own ranks as
-scores, which one pass of expected counts over the training words adjusts.
+scores, which a few passes of expected counts over the training words adjust.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ PIECE_BYTES = 7
 END = np.uint64(0x5851F42D4C957F2D)  # the name of the token that ends a text
 FIRST = np.uint64(1 << 63)
 SLOTS = 1 << 19
+#: Times that the vocabulary's scores are adjusted to the training words.
+PASSES = 2
 
 
 def vocabulary_scores(path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +130,7 @@ def corpus_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> n
     return out
 
 
-def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int = PASSES) -> DataFrame:
     """Score every text with a model of those that are not held out.
 
     Gives doc_id, held_out, n_tokens, n_known, train_tokens, base_score (add-one
@@ -152,8 +155,8 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
 
     n, v = known.select("answers").mapInPandas(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
 
-    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, uses, words = Lattice(packed, prior), np.zeros(len(packed) + 1), 0
+    def expect(batches: Iterator[pd.DataFrame], scores: np.ndarray) -> Iterator[pd.DataFrame]:
+        lattice, uses = Lattice(packed, scores), np.zeros(len(packed) + 1)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 tokens = Tokens(row, count)
@@ -162,9 +165,11 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str) -> DataFrame
                 uses[-1] += len(chosen)
         yield pd.DataFrame({"piece": np.arange(len(uses)), "uses": uses})
 
-    uses = blocks.mapInPandas(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
-    weight = np.exp(prior) + (np.bincount(uses["piece"], uses["uses"], len(prior)) if len(uses) else 0)
-    scores = np.log(weight / weight.sum())
+    scores = prior
+    for _ in range(passes):
+        uses = blocks.mapInPandas(partial(expect, scores=scores), "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
+        weight = np.exp(prior) + (np.bincount(uses["piece"], uses["uses"], len(prior)) if len(uses) else 0)
+        scores = np.log(weight / weight.sum())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = Lattice(packed, scores)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import ranked, read
+from airloom.llm.common import partitions, ranked, read
 
 PERIOD = 1000
 BLOCK_DOCS = 8
@@ -81,6 +81,13 @@ def flattened_weights(docs: DataFrame, source: str = "source", power: float = 0.
     return {r["s"]: r["count"] ** power for r in counts.collect()}
 
 
+def in_mixed_order(docs: DataFrame) -> DataFrame:
+    """The same rows, laid out so that reading their files in order gives the mix of ``mixed_documents``."""
+    mixed = mix(docs, flattened_weights(docs))
+    parts = partitions(docs.sparkSession)
+    return mixed.repartitionByRange(parts, "mix_slot", "mix_index").sortWithinPartitions("mix_slot", "mix_index").select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading order of all documents, their sources mixed by the square roots of their sizes."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source")

@@ -59,7 +59,7 @@ def packing_patterns(size: np.ndarray, demand: np.ndarray, capacity: int, max_co
     """
     basis = np.diag(capacity // size).astype(float)
     inverse, used = np.diag(1 / (capacity // size)), demand / (capacity // size)
-    for turn in range(1, max_columns + 1):
+    for _ in range(max_columns):
         column = best_pattern(price := inverse.sum(0), size, capacity)
         if price @ column <= 1 + GAP:
             break
@@ -67,12 +67,9 @@ def packing_patterns(size: np.ndarray, demand: np.ndarray, capacity: int, max_co
         ratio = np.where(change > 1e-9, np.maximum(used, 0) / np.where(change > 1e-9, change, 1), np.inf)
         k = int(ratio.argmin())
         basis[:, k] = column
-        if turn % 100:
-            row = inverse[k] / change[k]
-            inverse -= np.outer(change, row)
-            inverse[k] = row
-        else:
-            inverse = np.linalg.inv(basis)
+        row = inverse[k] / change[k]
+        inverse -= np.outer(change, row)
+        inverse[k] = row
         used = inverse @ demand
     used = np.floor(np.maximum(used, 0) + 1e-9).astype(int)
     patterns, left = [], demand.astype(int).copy()

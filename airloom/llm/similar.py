@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.blocks import Distinct, Words, answered, ask, dealt, mix, ranges, text_blocks
+from airloom.llm.blocks import ROW_BITS, Distinct, Words, answered, ask, dealt, mix, ranges, restored, text_blocks
 from airloom.llm.common import read, saved
 from airloom.operators.components import connected_components
 
@@ -51,12 +51,11 @@ def spread_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> n
     return np.minimum(np.bincount(inverse, weights=counts)[inverse], 255).astype(np.uint8)
 
 
-def shingle_rows(docs: DataFrame, percent: int) -> DataFrame:
+def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
     """One row for each document, with its tokens only if enough of them occur elsewhere.
 
     ``prefix`` holds the rarest tokens, as many as any similar document must share one of.
     """
-    blocks = text_blocks(docs)
     count = ranges(blocks)
 
     def distinct(sets: list[np.ndarray]) -> Distinct:
@@ -77,12 +76,12 @@ def shingle_rows(docs: DataFrame, percent: int) -> DataFrame:
                     n, end = len(tokens), end + len(tokens)
                     seen = common[end - n : end]
                     if not n or 100 * int((seen > 1).sum()) < percent * n:
-                        out.append(((row.block << 24) + k, doc_id, n, None, None, None, None))
+                        out.append(((row.block << ROW_BITS) + k, doc_id, n, None, None, None, None))
                         continue
                     order = np.lexsort((tokens, seen))[: n - -(-percent * n // 100) + 1]
                     prefix = tokens[order[seen[order] > 1]].view(np.int64)
                     signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).hexdigest()
-                    out.append(((row.block << 24) + k, doc_id, n, signature, tokens.view(np.int64), prefix, float(seen.mean())))
+                    out.append(((row.block << ROW_BITS) + k, doc_id, n, signature, tokens.view(np.int64), prefix, float(seen.mean())))
                 yield pd.DataFrame(out, columns=["row", "doc_id", "n_shingles", "signature", "tokens", "prefix", "typical"]).astype({"doc_id": "Int64", "typical": "Float64"})
 
     schema = "row long, doc_id long, n_shingles long, signature string, tokens array<long>, prefix array<long>, typical double"
@@ -102,14 +101,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return both.where(similar("a_tokens", "b_tokens")).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for each row.
-
-    Documents link when their sets of five-word shingles have a Jaccard similarity of
-    ``percent`` or more. Texts without words, null ones too, link with nothing. Equal
-    sets are compared once; a null doc_id takes part but names no component.
-    """
-    rows = shingle_rows(docs, percent)
+def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
+    """Row number, doc_id, n_shingles and root, the same for all rows that links connect, of every row of the blocks."""
+    rows = shingle_rows(blocks, percent)
     linkable = rows.where("signature is not null")
     classes = saved(linkable.groupBy("signature").agg(F.min("row").alias("v")), "classes")
     texts = saved(linkable.join(classes.select(F.col("v").alias("row")), "row", "left_semi").withColumnRenamed("row", "v").drop("signature", "doc_id"), "texts")
@@ -137,10 +131,39 @@ def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFr
 
     found = connected_components(near.union(more)).toDF("v", "root")
     of = classes.join(found, "v", "left").select("signature", F.coalesce("root", "v").alias("root"))
-    rooted = linkable.select("doc_id", "n_shingles", "signature").join(of, "signature")
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("signature is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rooted.join(least, "root").select("doc_id", "n_shingles", "component_id").union(alone)
+    columns = ["row", "doc_id", "n_shingles"]
+    rooted = linkable.select(*columns, "signature").join(of, "signature").select(*columns, "root")
+    return rooted.union(rows.where("signature is null").select(*columns, F.col("row").alias("root")))
+
+
+def similar_documents(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable by links, for each row.
+
+    Documents link when their sets of five-word shingles have a Jaccard similarity of
+    ``percent`` or more. Texts without words, null ones too, link with nothing. Equal
+    sets are compared once; a null doc_id takes part but names no component.
+    """
+    linked = saved(linked_rows(text_blocks(docs), percent), "linked")
+    least = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return linked.join(least, "root").select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The documents without their near duplicates: of each group the row with the smallest doc_id stays, unchanged."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    blocks = text_blocks(docs, others=others)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = linked_rows(blocks, percent).groupBy("root").agg(first.alias("row"))
+    kept = kept.groupBy(F.shiftright("row", ROW_BITS).alias("block")).agg(F.collect_list("row").alias("rows"))
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                at = np.sort(row.rows) & ((1 << ROW_BITS) - 1)
+                found = [(row.doc_ids[k], row.data[row.starts[k] : row.stops[k]].decode(), row.others[k]) for k in at]
+                yield pd.DataFrame(found, columns=["doc_id", "text", "other"]).astype({"doc_id": "Int64"})
+
+    return restored(blocks.join(kept, "block").mapInPandas(keep, "doc_id long, text string, other string"), docs, others)
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

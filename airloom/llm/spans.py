@@ -17,9 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airloom.llm.blocks import Distinct, answered, ask, dealt, mix, ranges, text_blocks
+from airloom.llm.blocks import Distinct, answered, ask, dealt, mix, ranges, restored, text_blocks
 from airloom.llm.common import read
 
 LENGTH = 200
@@ -163,11 +162,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     compared = ask(ask(blocks, ask_samples, compare_samples, "sample_answers"), ask_whole, compare_whole, "whole_answers")
     if not keep_text:
         return compared.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    kept = compared.mapInPandas(cut, "doc_id long, text string, other string")
-    if not others:
-        return kept.select(*docs.columns)
-    rest = F.from_json("other", docs.select(*others).schema)
-    return kept.withColumn("other", rest).select("doc_id", "text", "other.*").select(*docs.columns)
+    return restored(compared.mapInPandas(cut, "doc_id long, text string, other string"), docs, others)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
