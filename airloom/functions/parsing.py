@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -24,15 +25,13 @@ def parse_int(col) -> Column:
 
 
 def parse_float(col) -> Column:
-    """32-bit float from decimal text; junk such as 'N/A' or ' ' gives null."""
-    return _c(col).try_cast("float")
+    """32-bit float from decimal text; junk such as 'N/A', '1d' or 'NaN' gives null."""
+    return F.when(_c(col).rlike(NUMBER_PATTERN), _c(col).try_cast("float"))
 
 
 def parse_date(col) -> Column:
     """DATE from strict 'yyyy-MM-dd' text; impossible dates such as 2021-02-29 give null."""
-    c = _c(col)
-    shaped = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
-    return F.when(shaped, c.try_cast("date"))
+    return F.when(_c(col).rlike(DATE_PATTERN), _c(col).try_cast("date"))
 
 
 def valid_hhmm(col) -> Column:

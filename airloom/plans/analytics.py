@@ -107,7 +107,7 @@ def exceedances(cur: DataFrame, thresholds: dict[int, float] = EXCEEDANCE_THRESH
     v = _valid(cur).where(F.col("parameter_code").isin(list(thresholds))).withColumn("thr", threshold_column(thresholds))
     return v.groupBy(*SITE, "parameter_code", F.year("date_gmt").alias("year")).agg(
         F.count(F.lit(1)).alias("valid_hours"),
-        F.count_if(F.col("sample_measurement") > F.col("thr")).alias("hours_over"),
+        F.count_if(F.col("sample_measurement") > F.col("thr").cast("float")).alias("hours_over"),
         F.max("sample_measurement").alias("max_value"))
 
 
@@ -299,6 +299,14 @@ def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spikes(current_readings(spark, data_dir))
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation; null when either series is constant."""
+    x, y = F.col(x).cast("double"), F.col(y).cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
 # -- pairings ----------------------------------------------------------------------------------
 def poc_agreement(cur: DataFrame) -> DataFrame:
     """Hour-by-hour comparison of collocated instruments (same site, parameter and time, different POC).
@@ -315,9 +323,8 @@ def poc_agreement(cur: DataFrame) -> DataFrame:
     pairs = a.join(b, SITE + ["parameter_code", "date_gmt", "time_gmt"]).where(F.col("poc_a") < F.col("poc_b"))
     g = pairs.groupBy(*SITE, "parameter_code", "poc_a", "poc_b").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(F.col("vb") - F.col("va")).alias("mean_diff"),
-        F.avg(F.abs(F.col("vb") - F.col("va"))).alias("mean_abs_diff"), F.corr("va", "vb").alias("r"))
-    corr = F.when((F.col("pairs") >= 3) & ~F.isnan("r"), F.col("r"))
-    return g.withColumn("correlation", corr).drop("r")
+        F.avg(F.abs(F.col("vb") - F.col("va"))).alias("mean_abs_diff"), correlation("va", "vb").alias("correlation"))
+    return g.withColumn("correlation", F.when(F.col("pairs") >= 3, F.col("correlation")))
 
 
 def collocated_poc_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,9 +375,8 @@ def pollution_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_correlation(joined: DataFrame, min_pairs: int = 24) -> DataFrame:
     j = joined.where(F.col("wind_speed").isNotNull())
     g = j.groupBy(*SITE, "parameter_code").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr(F.col("value").cast("double"), F.col("wind_speed").cast("double")).alias("r"))
-    return g.where(F.col("pairs") >= min_pairs).select(
-        *SITE, "parameter_code", "pairs", F.when(~F.isnan("r"), F.col("r")).alias("correlation"))
+        F.count(F.lit(1)).alias("pairs"), correlation("value", "wind_speed").alias("correlation"))
+    return g.where(F.col("pairs") >= min_pairs).select(*SITE, "parameter_code", "pairs", "correlation")
 
 
 def parameter_correlation_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,25 +419,17 @@ def uniform_hash(cols: list[str], seed: int) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def heavy_sites(parsed: DataFrame, max_sites: int = 20, min_share: float = 0.015,
-                sample_rows: int = 2_000_000, seed: int = 17) -> DataFrame:
-    """Sites holding the most readings, estimated from a hash-selected uniform sample.
+def heavy_sites(parsed: DataFrame, share: float = 0.015, tracked: int = 10_000) -> DataFrame:
+    """Sites holding more than ``share`` of all rows, from one frequent-items sketch over every row.
 
-    At most ``sample_rows`` rows are expected in the sample whatever the
-    input size, so the per-site aggregation is bounded; estimates scale the
-    sample counts back up. With a sample of that size, a site's estimated
-    share is within 0.005 of its true share with overwhelming probability,
-    so sites above the ``min_share`` cut are reported and sites far below it
-    are not.
+    The sketch keeps ``tracked`` counters at most, however many sites there are; an
+    estimate is off by a few rows in ``tracked`` at most, far less than the share.
     """
-    n = parsed.count()
-    rate = min(1.0, sample_rows / max(n, 1))
-    keyed = parsed.select(*SITE, *[c for c in parsed.columns if c not in SITE])
-    cols = [c for c in keyed.columns]
-    sample = keyed.withColumn("_u", uniform_hash(cols, seed)).where(F.col("_u") < F.lit(rate)) if rate < 1.0 else keyed
-    est = sample.groupBy(*SITE).agg((F.count(F.lit(1)) / F.lit(rate)).alias("est"))
-    top = est.where(F.col("est") >= F.lit(min_share * n)).orderBy(F.col("est").desc()).limit(max_sites)
-    return top.select(*SITE, F.round("est").cast("long").alias("est_readings"))
+    site = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SITE])
+    sketch = parsed.select(site.alias("site")).agg(F.expr(f"approx_top_k(site, {int(1 / share) + 1}, {tracked})").alias("top"), F.count("*").alias("n"))
+    top = sketch.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.col("n") * share)
+    codes = F.split("t.item", "/")
+    return top.select(*[codes[k].try_cast("int").alias(c) for k, c in enumerate(SITE)], F.col("t.count").alias("est_readings"))
 
 
 def approx_top_sites_by_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.operators.versions import latest_versions
-from airloom.sources.feeds import read_raw_feed, read_table
+from airloom.sources.feeds import input_version, read_raw_feed, read_table
 from airloom.sources.silver import parse_readings
 from airloom.schemas import CURRENT_COLUMNS, CURRENT_SCHEMA, FEEDS
 from airloom.session import fresh_folder
@@ -30,7 +30,7 @@ def parsed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Stored current readings per session and data folder (see stored_current_readings).
-_CURRENT: dict[tuple[str, str], str] = {}
+_CURRENT: dict[tuple[str, str, int], str] = {}
 
 
 def stored_current_readings(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
@@ -41,7 +41,7 @@ def stored_current_readings(spark: SparkSession, data_dir: str, rebuild: bool =
     prunes by feed and year, and scans in parallel however the raw files are
     laid out. ``rebuild`` picks them again.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_version(spark, data_dir))
     if rebuild or key not in _CURRENT:
         path = fresh_folder(spark, "current-readings")
         current = latest_versions(parsed_readings(spark, data_dir)).withColumn("extracted_year", F.year("date_gmt"))

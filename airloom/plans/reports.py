@@ -19,7 +19,9 @@ from airloom.plans.inputs import (
     CONFORMED_READINGS_SQL, CURRENT_READINGS_SQL, PARSED_READINGS_SQL, current_readings, monitor_sites,
     parameter_codes, parsed_readings,
 )
-from airloom.schemas import MONITOR, SITE
+from airloom.schemas import MONITOR, RAW_COLUMNS, SITE
+from airloom.sources.feeds import read_table
+from airloom.sources.silver import parse_readings
 
 
 def _complete_sites(parsed: DataFrame) -> DataFrame:
@@ -226,6 +228,32 @@ def site_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def method_history(parsed: DataFrame) -> DataFrame:
+    """Each monitor's runs of reporting dates with the same measurement method.
+
+    A date's method is the one on most of its rows; ties go to the smaller type, code
+    and name, nulls last. Rows are counted per date first, so a monitor's window holds
+    its reporting dates only.
+    """
+    method, day = ["method_type", "method_code", "method_name"], [*MONITOR, "date_gmt"]
+    votes = parsed.dropna(subset=[*SITE, "parameter_code", "date_gmt"]).groupBy(*day, *method).agg(F.count("*").alias("n"))
+    best = Window.partitionBy(*day).orderBy(F.desc("n"), *[F.asc_nulls_last(c) for c in method])
+    daily = votes.withColumn("place", F.row_number().over(best)).where("place = 1").withColumn("method", F.struct(*method))
+    dates = Window.partitionBy(*MONITOR).orderBy("date_gmt")
+    changed = F.coalesce(~F.lag("method").over(dates).eqNullSafe(F.col("method")), F.lit(True)).cast("int")
+    runs = daily.withColumn("changed", changed).withColumn("run", F.sum("changed").over(dates))
+    runs = runs.groupBy(*MONITOR, "run").agg(
+        *[F.first(c).alias(c) for c in method], F.min("date_gmt").alias("valid_from"), F.max("date_gmt").alias("valid_to"), F.count("*").alias("days"))
+    last = F.max("run").over(Window.partitionBy(*MONITOR))
+    return runs.withColumn("is_current", F.col("run") == last).drop("run")
+
+
+def monitor_method_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods of every monitor's measurement method, over all three feeds."""
+    particles = parse_readings(read_table(spark, data_dir, "particle_hourly").select(*RAW_COLUMNS), "particles")
+    return method_history(parsed_readings(spark, data_dir).unionByName(particles))
+
+
 def inventory(cur: DataFrame, registry: DataFrame) -> DataFrame:
     """Every monitor with its first and last hour, volume and registry status."""
     h = reading_hour("date_gmt", "time_gmt")

@@ -20,7 +20,7 @@ from airloom.operators.conform import clean_readings, conform_readings, conform_
 from airloom.operators.joins import BROADCAST_MAX_ROWS, null_safe_join
 from airloom.operators.star import DIMENSION_SPECS, build_facts, calendar_parts, site_members
 from airloom.plans.inputs import CONFORMED_READINGS_SQL, PARSED_READINGS_SQL, raw_readings
-from airloom.sources.feeds import spread_input
+from airloom.sources.feeds import input_version, spread_input
 from airloom.schemas import FEEDS, SITE
 from airloom.session import fresh_folder
 from airloom.sources.silver import parse_readings, read_silver, read_silver_year, silver_years, write_silver
@@ -118,14 +118,15 @@ def backfill(spark: SparkSession, silver_root: str, wh: Warehouse, years: list[i
 
 # Warehouses built in this session, by data folder: jobs that read a
 # backfilled warehouse reuse the latest one instead of rebuilding it.
-_BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
+_BUILT: dict[tuple[str, str, int], tuple[str, Warehouse]] = {}
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
+    """New or changed files in the folder give another key, so that nothing stale is reused."""
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), input_version(spark, data_dir))
 
 
-_SILVER: dict[tuple[str, str], str] = {}
+_SILVER: dict[tuple[str, str, int], str] = {}
 
 
 def session_silver(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:

@@ -40,14 +40,24 @@ def read_readings_csv(spark: SparkSession, bronze_root: str, feed: str) -> DataF
         spark.read.schema(CSV_SCHEMA)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
-        .option("multiLine", "false")
+        .option("quote", '"')
+        .option("escape", '"')  # inner quotes are doubled; a backslash is text
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(f"{bronze_root.rstrip('/')}/*/{feed}")
     )
-    renamed = df.toDF(*READING_COLUMNS)
+    renamed = df.toDF(*READING_COLUMNS).replace("", None)
     source = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
     return renamed.select(*READING_COLUMNS, source.alias("source_file"))
 
 
+def input_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a raw feed's files do, from their listing alone."""
+    paths = [table_path(data_dir, t) for t in FEED_TABLES.values()]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return files.agg(F.expr("bit_xor(h)")).first()[0] or 0
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than task slots over all slots.
 

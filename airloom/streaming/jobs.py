@@ -24,12 +24,12 @@ from airloom.sources.silver import parse_readings, read_silver, silver_path
 
 
 def raw_stream(spark: SparkSession, source: tuple[str, str], feed: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one raw feed: the files of folder ``source[0]`` whose names match ``source[1]``."""
+    """A file stream of one raw feed: tables in folder ``source[0]`` whose names match ``source[1]``, each a file or a folder of part files."""
     folder, pattern = source
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder).select(*RAW_COLUMNS)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*RAW_COLUMNS)
 
 
 def feed_sources(data_dir: str) -> dict[str, tuple[str, str]]:
@@ -182,7 +182,7 @@ def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root
 
     def apply(batch: DataFrame, epoch: int) -> None:
         b = batch.withColumn("threshold", threshold_column(thresholds)).withColumn(
-            "alert", F.coalesce(F.col("value") > F.col("threshold"), F.lit(False)))
+            "alert", F.coalesce(F.col("value") > F.col("threshold").cast("float"), F.lit(False)))
         append_updates(b, f"{root}/table", epoch)
 
     q = (cur.writeStream.outputMode("update").foreachBatch(apply)

@@ -151,10 +151,10 @@ def test_heavy_sites_and_sample(spark, small_dir):
     n = parsed.count()
     counts = {tuple(r[:3]): r[3] for r in parsed.groupBy("state_code", "county_code", "site_num").count().collect()}
     got = {(r.state_code, r.county_code, r.site_num): r.est_readings
-           for r in analytics.heavy_sites(parsed, sample_rows=5000).collect()}
-    assert len(got) <= 20
+           for r in analytics.heavy_sites(parsed).collect()}
+    assert len(got) <= 100
     for site, c in counts.items():
-        if c >= 0.02 * n and len([x for x in counts.values() if x >= 0.02 * n]) <= 20:
+        if c >= 0.02 * n:
             assert site in got
         if c < 0.01 * n:
             assert site not in got
