@@ -2,9 +2,9 @@
 
 A document can only have a partner if most of its shingles occur in another document.
 Those that qualify are partitioned into groups of similar documents around the most
-typical one. Each group's token union is one column of a matrix: how many of a
-document's tokens a group holds bounds its similarity to every member, and only the
-groups whose bound reaches the threshold are opened and compared member by member.
+typical one. Each group's union of rare tokens is one column of a matrix: how many of a
+document's rare tokens a group holds bounds its similarity to every member, and only
+the groups whose bound reaches the threshold are opened and compared member by member.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from airloom.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
+#: Similar texts share one in SPARE of their tokens among the rarest, if these are as many more than can differ.
+SPARE = 10
 
 
 def shingle_sets(row) -> list[np.ndarray]:
@@ -54,7 +56,7 @@ def spread_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> n
 def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
     """One row for each document, with its tokens only if enough of them occur elsewhere.
 
-    ``prefix`` holds the rarest tokens, as many as any similar document must share one of.
+    ``prefix`` holds its rarest tokens: as many as can be missing in a similar document, and one in SPARE more.
     """
     count = ranges(blocks)
 
@@ -78,7 +80,7 @@ def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
                     if not n or 100 * int((seen > 1).sum()) < percent * n:
                         out.append(((row.block << ROW_BITS) + k, doc_id, n, None, None, None, None))
                         continue
-                    order = np.lexsort((tokens, seen))[: n - -(-percent * n // 100) + 1]
+                    order = np.lexsort((tokens, seen))[: n - -(-percent * n // 100) + -(-n // SPARE)]
                     prefix = tokens[order[seen[order] > 1]].view(np.int64)
                     signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).hexdigest()
                     out.append(((row.block << ROW_BITS) + k, doc_id, n, signature, tokens.view(np.int64), prefix, float(seen.mean())))
@@ -101,6 +103,24 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return both.where(similar("a_tokens", "b_tokens")).select("a", "b")
 
 
+def rare_across_groups(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The rare tokens (v, g, needed, token) that several groups hold, of the texts with enough of them to have a partner elsewhere."""
+    needed = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / SPARE)
+    grouped = texts.join(groups.toDF("v", "g"), "v", "left")
+    rare = grouped.select("v", F.coalesce("g", "v").alias("g"), needed.alias("needed"), F.explode("prefix").alias("token"))
+    across = rare.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low != high").select("token")
+    rare = saved(rare.join(across, "token", "left_semi"), "rare")
+    enough = rare.groupBy("v").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least").select("v")
+    return saved(rare.join(enough, "v", "left_semi"), "rare")
+
+
+def random_partners(rare: DataFrame) -> DataFrame:
+    """For each text one text of another group that shares a rare token. Each token offers one text, so that large groups make few pairs."""
+    offers = rare.groupBy("token").agg(F.max(F.struct(F.xxhash64("token", "v", "g").alias("chance"), "v", "g")).alias("offer"))
+    met = rare.join(offers, "token").where("g != offer.g")
+    return met.groupBy(F.col("v").alias("a")).agg(F.max(F.struct("offer.chance", "offer.v"))["v"].alias("b"))
+
+
 def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
     """Row number, doc_id, n_shingles and root, the same for all rows that links connect, of every row of the blocks."""
     rows = shingle_rows(blocks, percent)
@@ -113,20 +133,21 @@ def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
     hubs = postings.groupBy("token").agg(F.max(F.struct("typical", "v")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     stars = postings.join(hubs, "token").where("hub.v != v").groupBy("v").agg(F.max("hub").alias("hub"))
     near = saved(similar_pairs(stars.select(F.col("v").alias("a"), F.col("hub.v").alias("b")), texts, percent), "links")
+    while True:
+        rare = rare_across_groups(texts, connected_components(near), percent)
+        tries = saved(random_partners(rare), "tries")
+        more = saved(similar_pairs(tries, texts, percent), "links")
+        near = saved(near.union(more), "links")
+        if 10 * more.count() <= tries.count():  # few chance meetings link now: the rest is left to the matrix
+            break
     groups = connected_components(near).toDF("v", "g")
+    rare = rare_across_groups(texts, groups, percent)
 
-    # the matrix: which other groups hold enough of a text's tokens
-    grouped = saved(texts.select("v", "n_shingles", "prefix").join(groups, "v", "left").withColumn("g", F.coalesce("g", "v")), "groups")
-    rare = grouped.select("v", "g", F.explode("prefix").alias("token"))
-    across = rare.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low != high").select("token")
-    rare = saved(rare.join(across, "token", "left_semi"), "rare")
-    doubt = rare.join(rare.select("token", F.col("g").alias("other")).distinct(), "token").where("g != other").select("v", "other").distinct()
-    doubt = saved(doubt, "doubt")
-    tokens = texts.select("v", "n_shingles", F.explode("tokens").alias("token"))
-    union = tokens.join(grouped.select("v", "g"), "v").join(doubt.select(F.col("other").alias("g")).distinct(), "g", "left_semi").select("token", F.col("g").alias("other")).distinct()
-    held = doubt.join(tokens, "v").join(union, ["token", "other"]).groupBy("v", "other", "n_shingles").count()
-    opened = held.where(f"100 * count >= {percent} * n_shingles").select(F.col("v").alias("a"), "other")
-    members = grouped.select(F.col("v").alias("b"), F.col("g").alias("other"))
+    # the matrix: which other groups hold as many of a text's rare tokens as a similar text would share
+    union = rare.select("token", F.col("g").alias("other")).distinct()
+    held = rare.join(union, "token").where("g != other").groupBy("v", "other", "needed").count()
+    opened = held.where("count >= needed").select(F.col("v").alias("a"), "other")
+    members = texts.select("v").join(groups, "v", "left").select(F.col("v").alias("b"), F.coalesce("g", "v").alias("other"))
     more = similar_pairs(opened.join(members, "other").where("a < b").select("a", "b"), texts, percent)
 
     found = connected_components(near.union(more)).toDF("v", "root")
