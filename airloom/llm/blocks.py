@@ -10,7 +10,6 @@ range grows hot. Blocks lie in a bucketed table: answers travel to them, not the
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,8 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm.common import partitions, saved
-from airloom.session import fresh_folder
+from airloom.llm.common import bucketed, partitions, saved
 
 BLOCK_BYTES = 4 << 20
 #: Text whose keys one range takes, about.
@@ -47,7 +45,6 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
     Texts lie one after another with a line feed between them; a null text is empty.
     ``mark`` is a number kept for each document, ``others`` columns kept as JSON.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
         (F.lit(0) if mark is None else mark).cast("long").alias("mark"),
@@ -73,10 +70,7 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
         if held:
             yield block()
 
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    writer = rows.mapInPandas(pack, BLOCK_SCHEMA).write.bucketBy(partitions(spark), "block").option("compression", "zstd")
-    writer.option("path", fresh_folder(spark, "blocks")).saveAsTable(name)
-    return spark.table(name)
+    return bucketed(rows.mapInPandas(pack, BLOCK_SCHEMA), "block", "text_blocks")
 
 
 def restored(found: DataFrame, docs: DataFrame, others: list[str]) -> DataFrame:

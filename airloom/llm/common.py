@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Store a table in the shared work folder in buckets by a column, so that joins on it move the other side only."""
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.bucketBy(partitions(df.sparkSession), column).option("compression", "zstd")
+    writer.option("path", fresh_folder(df.sparkSession, name)).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,9 +2,10 @@
 
 A document can only have a partner if most of its shingles occur in another document.
 Those that qualify are partitioned into groups of similar documents around the most
-typical one. Each group's union of rare tokens is one column of a matrix: how many of a
-document's rare tokens a group holds bounds its similarity to every member, and only
-the groups whose bound reaches the threshold are opened and compared member by member.
+typical one. Each group's union of rare tokens is one column of a matrix. All documents
+order their tokens from rare to common, so the first token that a document shares with a
+group bounds its overlap with every member: only what follows can be shared too. Groups
+whose bound reaches the threshold are opened, and their members are compared.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.blocks import ROW_BITS, Distinct, Words, answered, ask, dealt, mix, ranges, restored, text_blocks
-from airloom.llm.common import read, saved
+from airloom.llm.common import bucketed, partitions, read, saved
 from airloom.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-#: Similar texts share one in SPARE of their tokens among the rarest, if these are as many more than can differ.
-SPARE = 10
+#: Occurrences are counted up to this number.
+MOST_SEEN = 255
 
 
 def shingle_sets(row) -> list[np.ndarray]:
@@ -48,15 +49,16 @@ def shingle_sets(row) -> list[np.ndarray]:
 
 
 def spread_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> np.ndarray:
-    """In how many documents each key occurs, up to 255."""
+    """In how many documents each key occurs, up to MOST_SEEN."""
     _, inverse = np.unique(keys, return_inverse=True)
-    return np.minimum(np.bincount(inverse, weights=counts)[inverse], 255).astype(np.uint8)
+    return np.minimum(np.bincount(inverse, weights=counts)[inverse], MOST_SEEN).astype(np.uint8)
 
 
 def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
     """One row for each document, with its tokens only if enough of them occur elsewhere.
 
-    ``prefix`` holds its rarest tokens: as many as can be missing in a similar document, and one in SPARE more.
+    ``prefix`` holds its rarest tokens, the rarest first: one more than can be missing in a similar document.
+    It leaves out the ``alone`` tokens that no other document has, which come before all others.
     """
     count = ranges(blocks)
 
@@ -66,7 +68,7 @@ def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
 
     def question(row):
         keys = distinct(shingle_sets(row))
-        return keys, np.minimum(keys.counts, 255).astype(np.uint8)
+        return keys, np.minimum(keys.counts, MOST_SEEN).astype(np.uint8)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,18 +80,26 @@ def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
                     n, end = len(tokens), end + len(tokens)
                     seen = common[end - n : end]
                     if not n or 100 * int((seen > 1).sum()) < percent * n:
-                        out.append(((row.block << ROW_BITS) + k, doc_id, n, None, None, None, None))
+                        out.append(((row.block << ROW_BITS) + k, doc_id, n, None, None, None, None, None))
                         continue
-                    order = np.lexsort((tokens, seen))[: n - -(-percent * n // 100) + -(-n // SPARE)]
-                    prefix = tokens[order[seen[order] > 1]].view(np.int64)
+                    order = np.lexsort((tokens, seen))[: n - -(-percent * n // 100) + 1]
+                    alone = int((seen == 1).sum())
+                    prefix = tokens[order[alone:]].view(np.int64)
                     signature = hashlib.blake2b(tokens.tobytes(), digest_size=16).hexdigest()
-                    out.append(((row.block << ROW_BITS) + k, doc_id, n, signature, tokens.view(np.int64), prefix, float(seen.mean())))
-                yield pd.DataFrame(out, columns=["row", "doc_id", "n_shingles", "signature", "tokens", "prefix", "typical"]).astype({"doc_id": "Int64", "typical": "Float64"})
+                    out.append(((row.block << ROW_BITS) + k, doc_id, n, signature, tokens.view(np.int64), prefix, alone, float(seen.mean())))
+                names = ["row", "doc_id", "n_shingles", "signature", "tokens", "prefix", "alone", "typical"]
+                yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64", "alone": "Int64", "typical": "Float64"})
 
-    schema = "row long, doc_id long, n_shingles long, signature string, tokens array<long>, prefix array<long>, typical double"
+    schema = "row long, doc_id long, n_shingles long, signature string, tokens array<long>, prefix array<long>, alone long, typical double"
     return saved(ask(blocks, question, spread_counts, "answers").mapInPandas(rows, schema), "shingles")
 
 
+def distinct_texts(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """One text of each class of equal sets, in a table bucketed by ``v``."""
+    spread = rows.repartition(partitions(rows.sparkSession), "row").join(classes.select(F.col("v").alias("row")), "row", "left_semi")
+    return bucketed(spread.select(F.col("row").alias("v"), "n_shingles", "tokens", "prefix", "alone", "typical"), "v", "texts")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose token sets have the similarity, compared exactly."""
 
@@ -99,34 +109,44 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
         return pd.Series([100 * n >= percent * (len(a) + len(b) - n) for n, a, b in zip(shared, left, right)], dtype=bool)
 
     side = lambda name: texts.select(F.col("v").alias(name), F.col("tokens").alias(f"{name}_tokens"), F.col("n_shingles").alias(f"{name}_n"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     return both.where(similar("a_tokens", "b_tokens")).select("a", "b")
 
 
 def rare_across_groups(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The rare tokens (v, g, needed, token) that several groups hold, of the texts with enough of them to have a partner elsewhere."""
-    needed = F.ceil(F.ceil(F.col("n_shingles") * percent / 100) / SPARE)
+    """The rare tokens (v, g, n, token, reach) of all texts that texts of other groups and fitting size hold.
+
+    ``reach`` is the largest size of a similar text, if this is the rarest token shared with it.
+    """
     grouped = texts.join(groups.toDF("v", "g"), "v", "left")
-    rare = grouped.select("v", F.coalesce("g", "v").alias("g"), needed.alias("needed"), F.explode("prefix").alias("token"))
-    across = rare.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low != high").select("token")
-    rare = saved(rare.join(across, "token", "left_semi"), "rare")
-    enough = rare.groupBy("v").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least").select("v")
-    return saved(rare.join(enough, "v", "left_semi"), "rare")
+    rare = grouped.select("v", F.coalesce("g", "v").alias("g"), F.col("n_shingles").alias("n"), "alone", F.posexplode("prefix").alias("place", "token"))
+    rare = rare.select("v", "g", "n", "token", F.expr(f"(n - alone - place) * {100 + percent} div {percent} - n").alias("reach"))
+    across = rare.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high"), F.min("n").alias("least_n"), F.max("reach").alias("most_reach"))
+    fitting = rare.join(across.where("low != high"), "token").where("least_n <= reach and n <= most_reach")
+    return saved(fitting.select("v", "g", "n", "token", "reach"), "rare")
 
 
 def random_partners(rare: DataFrame) -> DataFrame:
     """For each text one text of another group that shares a rare token. Each token offers one text, so that large groups make few pairs."""
-    offers = rare.groupBy("token").agg(F.max(F.struct(F.xxhash64("token", "v", "g").alias("chance"), "v", "g")).alias("offer"))
-    met = rare.join(offers, "token").where("g != offer.g")
+    offers = rare.groupBy("token").agg(F.max(F.struct(F.xxhash64("token", "v", "g").alias("chance"), "v", "g", "n", "reach")).alias("offer"))
+    met = rare.join(offers, "token").where("g != offer.g and n <= offer.reach and offer.n <= reach")
     return met.groupBy(F.col("v").alias("a")).agg(F.max(F.struct("offer.chance", "offer.v"))["v"].alias("b"))
 
 
+def opened_pairs(rare: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts and members of other groups that the token-group matrix cannot rule out."""
+    union = rare.groupBy("token", F.col("g").alias("other")).agg(F.min("n").alias("least_n"), F.max("reach").alias("most_reach"))
+    opened = rare.join(union, "token").where("g < other and least_n <= reach and n <= most_reach")
+    members = rare.select("token", F.col("g").alias("other"), F.col("v").alias("b"), F.col("n").alias("b_n"), F.col("reach").alias("b_reach"))
+    return opened.join(members, ["token", "other"]).where("n <= b_reach and b_n <= reach").select(F.col("v").alias("a"), "b").distinct()
+
+
 def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
     """Row number, doc_id, n_shingles and root, the same for all rows that links connect, of every row of the blocks."""
     rows = shingle_rows(blocks, percent)
     linkable = rows.where("signature is not null")
     classes = saved(linkable.groupBy("signature").agg(F.min("row").alias("v")), "classes")
-    texts = saved(linkable.join(classes.select(F.col("v").alias("row")), "row", "left_semi").withColumnRenamed("row", "v").drop("signature", "doc_id"), "texts")
+    texts = distinct_texts(linkable, classes)
 
     # groups: every text joins the most typical one that shares a rare token, if they are similar
     postings = texts.select("v", "typical", F.explode("prefix").alias("token"))
@@ -140,15 +160,8 @@ def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
         near = saved(near.union(more), "links")
         if 10 * more.count() <= tries.count():  # few chance meetings link now: the rest is left to the matrix
             break
-    groups = connected_components(near).toDF("v", "g")
-    rare = rare_across_groups(texts, groups, percent)
-
-    # the matrix: which other groups hold as many of a text's rare tokens as a similar text would share
-    union = rare.select("token", F.col("g").alias("other")).distinct()
-    held = rare.join(union, "token").where("g != other").groupBy("v", "other", "needed").count()
-    opened = held.where("count >= needed").select(F.col("v").alias("a"), "other")
-    members = texts.select("v").join(groups, "v", "left").select(F.col("v").alias("b"), F.coalesce("g", "v").alias("other"))
-    more = similar_pairs(opened.join(members, "other").where("a < b").select("a", "b"), texts, percent)
+    rare = rare_across_groups(texts, connected_components(near), percent)
+    more = similar_pairs(opened_pairs(rare), texts, percent)
 
     found = connected_components(near.union(more)).toDF("v", "root")
     of = classes.join(found, "v", "left").select("signature", F.coalesce("root", "v").alias("root"))
