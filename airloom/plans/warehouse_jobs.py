@@ -93,7 +93,10 @@ def load_year(spark: SparkSession, silver_root: str, wh: Warehouse, year: int, d
             except Exception as exc:
                 raise StopRequested(f"stopped during the fact write of {year}") from exc
             raise StopRequested(f"stopped during the fact write of {year}")
-        wh.replace_fact_year(facts, year)
+        if cleaned.isEmpty():
+            wh.clear_fact_year(year)
+        else:
+            wh.replace_fact_year(facts, year)
         stored = wh.fact().where(F.col("load_year") == F.lit(int(year))).count()
         wh.record_year(year, stored)
     finally:
@@ -185,6 +188,7 @@ def reload_year_idempotent(spark: SparkSession, data_dir: str, year: int = DEFAU
     """
     silver_root = session_silver(spark, data_dir)
     wh = backfill(spark, silver_root, new_warehouse(spark))
+    load_year(spark, silver_root, wh, year)
     try:
         load_year(spark, silver_root, wh, year, stop_after="fact_write")
     except StopRequested:

@@ -116,6 +116,11 @@ class Warehouse:
             .parquet(self.path("fact_aqs"))
         )
 
+    def clear_fact_year(self, year: int) -> None:
+        """Leave a year without facts, for a year whose readings are gone: writing no rows would keep the old ones."""
+        columns = T.StructType([f for f in WAREHOUSE_SCHEMAS["fact_aqs"].fields if f.name != "load_year"])
+        self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{self.path('fact_aqs')}/load_year={int(year)}")
+
     def record_year(self, year: int, fact_rows: int) -> None:
         row = [(int(year), int(fact_rows), _dt.datetime.now().replace(microsecond=0))]
         self.spark.createDataFrame(row, LOAD_LOG_SCHEMA).write.mode("append").parquet(self.path("load_log"))
@@ -131,15 +136,19 @@ class Warehouse:
         writer.parquet(self.path(name))
 
 
-def refresh_mart(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Create or replace a stored, partitioned query result (a data mart).
+def refresh_mart(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Create or replace a stored, partitioned query result (a data mart); returns the stored rows.
 
-    A rebalance on the partition columns keeps one or a few files per mart
-    partition instead of one per task and partition.
+    Folders are named by copies of the partition columns (``<name>_part``). The
+    columns themselves stay in the files, since a folder name keeps neither an
+    empty text nor the type. A rebalance on the partition columns keeps one or a
+    few files per mart partition instead of one per task and partition.
     """
+    parts = {f"{c}_part": F.col(c) for c in partition_by}
     (
-        df.hint("rebalance", *partition_by)
+        df.withColumns(parts).hint("rebalance", *parts)
         .write.mode("overwrite")
-        .partitionBy(*partition_by)
+        .partitionBy(*parts)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

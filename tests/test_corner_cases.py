@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from test_streams import rows
 
 from airloom.functions.parsing import parse_date, parse_float
-from airloom.operators.components import connected_components
+from airloom.operators.components import connected_components, extended_components
 from airloom.plans import analytics, ingest, reports
 from airloom.plans.inputs import current_readings
+from airloom.plans.warehouse_jobs import build_silver, load_year, new_warehouse
 from airloom.schemas import CSV_HEADERS, RAW_SCHEMA, READING_COLUMNS
-from airloom.sources.silver import parse_readings
+from airloom.sources.silver import parse_readings, silver_years
+from airloom.sources.warehouse import refresh_mart
 from airloom.streaming.jobs import feed_sources, raw_stream
 
 
@@ -47,6 +49,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {(f"n{k:03}", "n000") for k in range(151)} | {("z0", "z0"), ("z1", "z0")}
 
 
+def test_components_extended_by_more_edges(spark):
+    graph = lambda edges: spark.createDataFrame(edges, "a long, b long")
+    first, more = [(5, 6), (6, 7), (2, 9), (20, 21)], [(7, 9), (1, 30), (5, 6), (30, 2), (40, 41), (8, 8)]
+    got = extended_components(connected_components(graph(first)), graph(more)).collect()
+    assert sorted(map(tuple, got)) == [(n, 1) for n in (1, 2, 5, 6, 7)] + [(8, 8), (9, 1)] + [(20, 20), (21, 20), (30, 1), (40, 40), (41, 40)]
+    assert extended_components(connected_components(graph([])), graph([])).count() == 0
+
+
 def test_streams_read_files_and_folders_alike(spark):
     root = tempfile.mkdtemp()
     data = spark.createDataFrame(rows({}, {"time_gmt": "07:00"}, {"time_gmt": "08:00"}), RAW_SCHEMA)
@@ -88,3 +98,23 @@ def test_method_history_keeps_returning_methods_apart(spark):
     parsed = parse_readings(spark.createDataFrame(rows(*changes), RAW_SCHEMA), "gases")
     got = reports.method_history(parsed).orderBy("valid_from").select("method_code", F.dayofmonth("valid_from"), F.dayofmonth("valid_to"), "days", "is_current")
     assert [tuple(r) for r in got.collect()] == [("074", 1, 2, 2, False), ("011", 4, 4, 1, False), ("074", 5, 5, 1, False), (None, 9, 9, 1, True)]
+
+
+def test_marts_are_replaced_in_place_and_keep_names_as_text(spark):
+    path = f"{tempfile.mkdtemp()}/mart"
+    first = spark.createDataFrame([("old", 1)], "name string, n int")
+    second = spark.createDataFrame([("007", 1), ("", 2), (None, 3), ("a/b", 4)], "name string, n int")
+    refresh_mart(first, path, ["name"])
+    assert sorted(map(tuple, refresh_mart(second, path, ["name"]).collect()), key=lambda r: r[1]) == [("007", 1), ("", 2), (None, 3), ("a/b", 4)]
+
+
+def test_reloading_a_year_that_is_now_empty_clears_its_facts(spark):
+    raw = spark.createDataFrame(rows({}, {"time_gmt": "07:00"}), RAW_SCHEMA).withColumn("feed", F.lit("gases"))
+    full = build_silver(spark, "", raw=raw)
+    empty = build_silver(spark, "", raw=raw.where("time_gmt is null"))
+    year = silver_years(spark, full)[0]
+    wh = new_warehouse(spark)
+    load_year(spark, full, wh, year)
+    assert wh.fact().count() == 2
+    load_year(spark, empty, wh, year)
+    assert wh.fact().count() == 0

@@ -50,6 +50,8 @@ def test_incremental_ingest_covers_every_file_once(spark, small_dir):
     raw = raw_readings(spark, small_dir)
     root = fresh_folder(spark, "inc-test")
     first = ingest.ingest_new_files(spark, raw.where("substring_index(source_file, '/', 1) <= '2022'"), root, "a")
+    # a run that stopped after part of its files were written
+    ingest.ingested_silver(spark, root).limit(50).write.partitionBy("extracted_year").parquet(f"{root}/gases/run=stopped")
     second = ingest.ingest_new_files(spark, raw, root, "b")
     third = ingest.ingest_new_files(spark, raw, root, "c")
     assert third.count() == 0
@@ -57,7 +59,7 @@ def test_incremental_ingest_covers_every_file_once(spark, small_dir):
     assert len(files) == len(set(files))
     expected = {tuple(r) for r in raw.select("feed", "source_file").distinct().collect()}
     assert set(files) == expected
-    assert bag(read_silver(spark, root), ["feed", "source_file", "sample_measurement"]) == bag(
+    assert bag(ingest.ingested_silver(spark, root), ["feed", "source_file", "sample_measurement"]) == bag(
         ingest.bronze_to_silver(spark, small_dir), ["feed", "source_file", "sample_measurement"])
 
 
