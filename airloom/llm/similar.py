@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airloom.llm.blocks import ROW_BITS, Distinct, Words, answered, ask, dealt, mix, ranges, restored, text_blocks
 from airloom.llm.common import bucketed, partitions, read, saved
-from airloom.operators.components import connected_components
+from airloom.operators.components import connected_components, extended_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -153,17 +153,20 @@ def linked_rows(blocks: DataFrame, percent: int) -> DataFrame:
     hubs = postings.groupBy("token").agg(F.max(F.struct("typical", "v")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     stars = postings.join(hubs, "token").where("hub.v != v").groupBy("v").agg(F.max("hub").alias("hub"))
     near = saved(similar_pairs(stars.select(F.col("v").alias("a"), F.col("hub.v").alias("b")), texts, percent), "links")
+    groups = connected_components(near)
+    rare = rare_across_groups(texts, groups, percent)
     while True:
-        rare = rare_across_groups(texts, connected_components(near), percent)
         tries = saved(random_partners(rare), "tries")
         more = saved(similar_pairs(tries, texts, percent), "links")
-        near = saved(near.union(more), "links")
-        if 10 * more.count() <= tries.count():  # few chance meetings link now: the rest is left to the matrix
+        linked = more.count()
+        if linked:
+            groups = saved(extended_components(groups, more), "groups")
+            rare = rare_across_groups(texts, groups, percent)
+        if 10 * linked <= tries.count():  # few chance meetings link now: the rest is left to the matrix
             break
-    rare = rare_across_groups(texts, connected_components(near), percent)
-    more = similar_pairs(opened_pairs(rare), texts, percent)
+    more = saved(similar_pairs(opened_pairs(rare), texts, percent), "links")
 
-    found = connected_components(near.union(more)).toDF("v", "root")
+    found = extended_components(groups, more).toDF("v", "root")
     of = classes.join(found, "v", "left").select("signature", F.coalesce("root", "v").alias("root"))
     columns = ["row", "doc_id", "n_shingles"]
     rooted = linkable.select(*columns, "signature").join(of, "signature").select(*columns, "root")
