@@ -60,10 +60,11 @@ def prefix_names(names: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return mix(join_names(*(names[at + s] for s in steps)))
 
 
-def samples(row, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, Distinct]:
-    """Sampled positions with SHORT bytes left in their document, whether LONG bytes are left, and the keys of both prefixes.
+def samples(row, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, Distinct, np.ndarray]:
+    """Sampled positions with SHORT bytes left in their document, whether LONG bytes are left, their keys, and each key's short prefix.
 
-    A key's upper half names the short prefix, its lower half the long one.
+    A key is the whole 64-bit name of the long prefix, or of the short one where the document ends before.
+    Keys are dealt by the upper half of the short prefix's name; its lower half goes along with each key.
     """
     starts, stops = np.asarray(row.starts), np.asarray(row.stops)
     turns = np.maximum(stops - starts - SHORT, -1) // PERIOD + 1
@@ -71,29 +72,41 @@ def samples(row, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray,
     at = ((np.repeat(starts, turns) + PERIOD * turn)[:, None] + np.array(COVER)).ravel()
     end = np.repeat(np.repeat(stops, turns), len(COVER))
     at, end = at[at + SHORT <= end], end[at + SHORT <= end]
-    whole, short, long = at + LONG <= end, prefix_names(names, at, SHORT), np.zeros(len(at), np.uint64)
-    long[whole] = prefix_names(names, at[whole], LONG) >> np.uint64(32)
-    return at, whole, Distinct(dealt(short, count), short << np.uint64(32) | long)
+    whole, short = at + LONG <= end, prefix_names(names, at, SHORT)
+    long = short.copy()
+    long[whole] = prefix_names(names, at[whole], LONG)
+    keys = Distinct(dealt(short, count), long)
+    shorts = np.empty(len(keys.keys), np.uint32)
+    shorts[keys.inverse] = short.astype(np.uint32)
+    return at, whole, keys, shorts
 
 
-def compare_samples(keys: np.ndarray, several: np.ndarray, sender: np.ndarray) -> np.ndarray:
-    """For each key: is its short prefix repeated, its long one, and is this the first sender of it?"""
+def neighbours_equal(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each place in the given order, and one past its end: does it hold the same value as the place before?"""
+    same = np.zeros(len(values) + 1, bool)
+    same[1:-1] = values[order][1:] == values[order][:-1]
+    return same
+
+
+def compare_samples(keys: np.ndarray, given: np.ndarray, sender: np.ndarray) -> np.ndarray:
+    """For each key: is its short prefix repeated, its long one, and is this the first sender of it?
+
+    ``given`` names the short prefix; its lowest bit tells whether the sender has the key several times.
+    """
+    several, shorts, out = given & np.uint32(1) > 0, given >> np.uint32(1), np.empty(len(keys), np.uint8)
     order = np.argsort(keys, kind="stable")  # senders are in order already
-    sorted_keys = keys[order]
-    same, short = np.zeros(len(keys) + 1, bool), np.zeros(len(keys) + 1, bool)
-    same[1:-1] = sorted_keys[1:] == sorted_keys[:-1]
-    short[1:-1] = sorted_keys[1:] >> np.uint64(32) == sorted_keys[:-1] >> np.uint64(32)
-    out = np.empty(len(keys), np.uint8)
-    out[order] = (short[1:] | short[:-1] | several[order]) * REPEATED + (same[1:] | same[:-1] | several[order]) * PROVEN + ~same[:-1] * FIRST
+    same = neighbours_equal(keys, order)
+    out[order] = (same[1:] | same[:-1] | several[order]) * PROVEN + ~same[:-1] * FIRST
+    order = np.argsort(shorts)
+    same = neighbours_equal(shorts, order)
+    out[order] |= ((same[1:] | same[:-1] | several[order]) * REPEATED).astype(np.uint8)
     return out
 
 
 def compare_whole(keys: np.ndarray, several: np.ndarray, sender: np.ndarray) -> np.ndarray:
     """Is each key repeated, by its sender or by a neighbour in sorted order?"""
     order = np.argsort(keys)
-    same = np.zeros(len(keys) + 1, bool)
-    same[1:-1] = keys[order][1:] == keys[order][:-1]
-    out = np.empty(len(keys), bool)
+    same, out = neighbours_equal(keys, order), np.empty(len(keys), bool)
     out[order] = same[1:] | same[:-1] | several[order]
     return out
 
@@ -109,7 +122,7 @@ def doubtful(row, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
 
     Proven starts are compared too where they are the first of their kind: they stand for all others.
     """
-    at, whole, keys = samples(row, names, count)
+    at, whole, keys, _ = samples(row, names, count)
     code = answered(row.sample_answers, "u1")[keys.inverse]
     size, proof = len(row.data), whole & (code & PROVEN > 0)
     room = np.zeros(size, bool)  # starts with LENGTH bytes left in their document
@@ -135,8 +148,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     count = ranges(blocks)
 
     def ask_samples(row):
-        keys = samples(row, short_names(np.frombuffer(row.data, np.uint8)), count)[2]
-        return keys, keys.counts > 1
+        _, _, keys, shorts = samples(row, short_names(np.frombuffer(row.data, np.uint8)), count)
+        return keys, shorts & ~np.uint32(1) | (keys.counts > 1).astype(np.uint32)
 
     def ask_whole(row):
         keys = doubtful(row, short_names(np.frombuffer(row.data, np.uint8)), count)[2]

@@ -59,6 +59,16 @@ def test_repeats_match_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len(data)
 
 
+def test_texts_with_one_opening_are_no_repeats(spark):
+    """Made-up texts that share 68 bytes only, chosen so that half the bits of their prefixes' names are equal."""
+    digits = lambda k: hashlib.sha512(b"%d" % k).hexdigest() + hashlib.sha512(b"x%d" % k).hexdigest()
+    texts = ["Invented opening line for a test. ".ljust(68, ".") + digits(k) + "ends her" for k in (851, 265224)]
+    names = [int(spans.prefix_names(spans.short_names(np.frombuffer(t.encode(), np.uint8)), np.array([0]), spans.LONG)[0]) for t in texts]
+    assert names[0] >> 32 == names[1] >> 32 and names[0] != names[1]
+    found = spans.remove_repeats(spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], SCHEMA)).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def test_cover_holds_every_distance():
     assert {(a - b) % spans.PERIOD for a in spans.COVER for b in spans.COVER} == set(range(spans.PERIOD))
 
