@@ -19,6 +19,8 @@ from airloom.llm.common import read
 
 #: Elements that show nothing.
 UNSEEN = {"head", "script", "style", "template", "title", "noscript", "datalist", "iframe", "object", "svg", "audio", "video", "canvas", "select"}
+#: Elements that can stand in a head. Anything else ends a head that is still open.
+HEAD_CONTENT = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 BLOCKS = PARAGRAPHS | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer", "form", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "section", "summary", "tr"}
@@ -114,6 +116,8 @@ class Renderer(HTMLParser):
         return self.flows[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         ends, walls = IMPLIED_ENDS.get(tag, ((), ()))
         depth = len(self.open)
         for k in range(len(self.open) - 1, 0, -1):
@@ -166,6 +170,10 @@ class Renderer(HTMLParser):
                 return None
         return None
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._close_to(len(self.open) - 1)
+
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
@@ -184,6 +192,8 @@ class Renderer(HTMLParser):
                 self.flow.end_line(element.tag in PARAGRAPHS and not nested)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if not self.open[-1].hidden:
             self.flow.write(data, keep=any(e.tag in ("pre", "textarea") for e in self.open[-8:]))
 

@@ -210,6 +210,10 @@ PAGES = {
     "<table><tr><th>name<th>n<tr><td>a<td>10<tr><td>long one<td>2</table>": "name      n\na         10\nlong one  2",
     "<pre>a\n  b</pre>": "a\n  b",
     "a<br>b &amp; c": "a\nb & c",
+    "<html><head><title>x</title><body><p>Hello": "Hello",
+    "<head><meta charset=utf-8><style>p {}</style>\n<script>no</script><div>a</div>b": "a\nb",
+    "<head><title>x</title>\nplain <b>text</b>": "plain text",
+    "<head><noscript><p>no</p></noscript><title>x</title></head><p>a": "a",
     "": "",
     "<div>" * 3000 + "deep": "deep",
 }
