@@ -3,12 +3,21 @@
 Every source's documents form blocks. Block i of a source with weight w may not
 run before floor(i / w) and must run by ceil((i + 1) / w); the earliest deadline
 among the released blocks goes first. Each source then stays within one block of
-its exact share at every point. With weights in units of 1 / PERIOD the schedule
-repeats after PERIOD slots, so only one period is computed, whatever the corpus size.
+its exact share at every point.
+
+The schedule is cut into periods that can be computed apart from each other. A period
+starts from the counts that the exact weights give there, so no error builds up. Which
+sources are a block ahead at that point is found by scheduling the period before it, from a
+start where those with the earliest deadlines are ahead: no later deadline is missed
+from such a start. A period gives every source two blocks or more, so that each source
+can go from its count at the start to its count at the end.
 """
 
 from __future__ import annotations
 
+import heapq
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,37 +25,87 @@ from pyspark.sql import functions as F
 
 from airloom.llm.common import partitions, ranked, read
 
+#: The least number of slots in a period.
 PERIOD = 1000
 BLOCK_DOCS = 8
+#: Weights are whole numbers with about this sum; what that rounds off is far below a block for any corpus.
+WHOLE = 1 << 60
+#: Sources of weight 0 have no share; they come after this slot, when all others have ended.
+LAST = 1 << 61
+
+
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """The positive weights in whole numbers."""
+    w = {n: max(float(x), 0.0) for n, x in sorted(weights.items())}
+    total = sum(w.values())
+    if w and not 0 < total < float("inf"):
+        raise ValueError("weights must be finite with a positive sum")
+    return {n: max(1, round(x / total * WHOLE)) for n, x in w.items() if x > 0}
+
 
+def period_length(weights: tuple[int, ...], least: int = PERIOD) -> int:
+    """Slots of a period: every source has two blocks or more in it."""
+    return max(least, -(-2 * sum(weights) // min(weights)))
 
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole slots of a period for each source: largest remainders, at least one slot each."""
-    names = sorted(weights)
-    w = np.array([max(float(weights[n]), 0.0) for n in names])
-    if not names:
-        return {}
-    if not np.isfinite(w).all() or w.sum() <= 0 or len(names) > period:
-        raise ValueError("weights must be finite with a positive sum, for at most one source a slot")
-    exact = w / w.sum() * (period - len(names))
-    slots = np.floor(exact).astype(int)
-    for k in np.argsort(slots - exact, kind="stable")[: period - len(names) - slots.sum()]:
-        slots[k] += 1
-    return {n: int(s) + 1 for n, s in zip(names, slots)}
-
-
-def period_slots(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in one period, by earliest deadline among released blocks."""
-    names, period = list(slots), sum(slots.values())
-    count, done = np.array([slots[n] for n in names]), np.zeros(len(names), int)
-    taken: dict[str, list[int]] = {n: [] for n in names}
-    for now in range(period):
-        released = (done < count) & (done * period // count <= now)
-        deadline = np.where(released, -(-(done + 1) * period // count), 2 * period)
-        k = int(deadline.argmin())
-        taken[names[k]].append(now)
+
+def scheduled(weights: tuple[int, ...], done: list[int], start: int, stop: int, until: list[int] | None = None) -> list[int]:
+    """The source of each slot from ``start`` to ``stop``, by earliest deadline among released blocks.
+
+    ``done`` counts each source's blocks before ``start``, ``until`` those before ``stop`` if they are given.
+    """
+    total, done, out = sum(weights), list(done), []
+    entry = lambda k: (done[k] * total // weights[k], -(-(done[k] + 1) * total // weights[k]), k)
+    waiting = [entry(k) for k in range(len(weights)) if until is None or done[k] < until[k]]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int]] = []
+    for now in range(start, stop):
+        while waiting and waiting[0][0] <= now:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        k = heapq.heappop(ready)[1]
+        out.append(k)
+        done[k] += 1
+        if until is None or done[k] < until[k]:
+            heapq.heappush(waiting, entry(k))
+    return out
+
+
+@lru_cache(maxsize=64)
+def blocks_before(weights: tuple[int, ...], period: int, turn: int) -> tuple[int, ...]:
+    """How many blocks each source has had when a period starts."""
+    if turn == 0:
+        return (0,) * len(weights)
+    total, start = sum(weights), (turn - 1) * period
+    done = [w * start // total for w in weights]
+    between = [k for k, w in enumerate(weights) if w * start % total]
+    between.sort(key=lambda k: (-(-(done[k] + 1) * total // weights[k]), k))
+    for k in between[: start - sum(done)]:
         done[k] += 1
-    return taken
+    return tuple(np.add(done, np.bincount(scheduled(weights, done, start, start + period), minlength=len(weights))).tolist())
+
+
+@lru_cache(maxsize=64)
+def period_slots(weights: tuple[int, ...], period: int, turn: int) -> tuple[np.ndarray, ...]:
+    """The slots that each source's blocks take in one period."""
+    before, after = (blocks_before(weights, period, t) for t in (turn, turn + 1))
+    order = np.array(scheduled(weights, before, turn * period, (turn + 1) * period, after))
+    return tuple(turn * period + np.flatnonzero(order == k) for k in range(len(weights)))
+
+
+def block_slots(weights: tuple[int, ...], period: int, source: int, blocks: np.ndarray) -> np.ndarray:
+    """The slot of each of a source's blocks, given by number."""
+    out, left = np.empty(len(blocks), np.int64), np.ones(len(blocks), bool)
+    while left.any():
+        # the period by exact share, or the one beside it when the block runs early or late
+        turn = int(blocks[left.argmax()]) * sum(weights) // weights[source] // period
+        while blocks_before(weights, period, turn)[source] > blocks[left.argmax()]:
+            turn -= 1
+        while blocks_before(weights, period, turn + 1)[source] <= blocks[left.argmax()]:
+            turn += 1
+        first, end = (blocks_before(weights, period, t)[source] for t in (turn, turn + 1))
+        here = (blocks >= first) & (blocks < end)
+        out[here] = period_slots(weights, period, turn)[source][blocks[here] - first]
+        left &= ~here
+    return out
 
 
 def mix(docs: DataFrame, weights: dict[str, float], source: str = "source", order: tuple[str, ...] = ("doc_id",),
@@ -54,10 +113,13 @@ def mix(docs: DataFrame, weights: dict[str, float], source: str = "source", orde
     """Add mix_slot (long) and mix_index (int): read in this order, the rows follow the target weights.
 
     Every row is kept. A source that runs out leaves its later slots empty, so the
-    bound of one block holds until then. Null sources count as the source "". A
-    source without a weight is an error, found when the rows are read.
+    bound of one block holds until then. Null sources count as the source "". Sources
+    of weight 0 come last. A source without a weight is an error, found when the rows are read.
     """
-    taken = period_slots(shares(weights, period))
+    whole = whole_weights(weights)
+    parts, place = tuple(whole.values()), {n: k for k, n in enumerate(whole)}
+    unweighted = {n: k for k, n in enumerate(sorted(set(weights) - set(whole)))}
+    length = period_length(parts, period) if parts else period
 
     @F.pandas_udf("long")
     def slot(sources: pd.Series, ranks: pd.Series) -> pd.Series:
@@ -65,9 +127,11 @@ def mix(docs: DataFrame, weights: dict[str, float], source: str = "source", orde
         number = ranks.to_numpy(np.int64) // block
         for name, rows in sources.groupby(sources).groups.items():
             at = sources.index.get_indexer(rows)
-            own = np.array(taken[name])
-            turn, within = np.divmod(number[at], len(own))
-            out[at] = turn * period + own[within]
+            if name in unweighted:
+                out[at] = LAST + number[at] * len(unweighted) + unweighted[name]
+            else:
+                blocks, inverse = np.unique(number[at], return_inverse=True)
+                out[at] = block_slots(parts, length, place[name], blocks)[inverse]
         return pd.Series(out)
 
     named = docs.withColumn("_source", F.coalesce(F.col(source).cast("string"), F.lit("")))

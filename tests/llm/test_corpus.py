@@ -152,13 +152,31 @@ def test_packed_pieces_hold_every_id_once(docs):
     assert packing.pack_documents(docs.limit(0), tokens.vocabulary_path()).count() == 0
 
 
-def test_mix_stays_within_one_block():
-    slots = mixing.shares({"a": 5, "b": 3, "c": 1.5, "d": 0.5}, 200)
-    taken = mixing.period_slots(slots)
-    assert sorted(x for t in taken.values() for x in t) == list(range(200))
-    for name, own in taken.items():
-        for now in range(201):
-            assert abs(sum(x < now for x in own) - now * slots[name] / 200) < 1
+@pytest.mark.parametrize("weights", [
+    [5, 3, 1.5, 0.5], [1], [2**0.5, 3**0.5, 0.01], [10, *[20 / 19] * 19], [0.45, 0.45, *[0.025] * 4], [k**0.5 for k in range(1, 1200)]], ids=len)
+def test_mix_stays_within_one_block(weights):
+    """Of the exact weights, at every slot of many periods."""
+    parts = tuple(mixing.whole_weights({f"{k:04d}": w for k, w in enumerate(weights)}).values())
+    period, share = mixing.period_length(parts, 200), np.array(weights) / sum(weights)
+    turns = [*range(12 if len(weights) < 99 else 1), 10**6, 10**6 + 1]
+    for turn in turns:
+        own = mixing.period_slots(parts, period, turn)
+        assert sorted(np.concatenate(own)) == list(range(turn * period, (turn + 1) * period))
+        now = np.arange(turn * period, (turn + 1) * period + 1)
+        for k, slots in enumerate(own):
+            count = mixing.blocks_before(parts, period, turn)[k] + np.searchsorted(slots, now)
+            assert np.abs(count - now * share[k]).max() < 1 + 1e-6
+    for k in range(min(len(parts), 5)):
+        ends = [mixing.blocks_before(parts, period, t)[k] for t in (0, 2)]
+        slots = np.concatenate([mixing.period_slots(parts, period, t)[k] for t in (0, 1)])
+        assert (mixing.block_slots(parts, period, k, np.arange(*ends)) == slots).all()
+
+
+def test_mix_of_many_sources_and_of_weight_zero(spark):
+    table = spark.range(3000).selectExpr("id doc_id", "cast(id % 1500 as string) source")
+    mixed = mixing.mix(table, {str(k): float(k > 0) for k in range(1500)}).collect()
+    assert len({(r.mix_slot, r.mix_index) for r in mixed}) == 3000
+    assert {r.source for r in sorted(mixed, key=lambda r: r.mix_slot)[-2:]} == {"0"}
 
 
 def test_mix_keeps_every_row(docs):
