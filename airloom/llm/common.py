@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +40,24 @@ def hash_remainder(key: str | Column, divisor: int) -> Column:
     return F.coalesce(F.crc32(text.cast("binary")) % divisor, F.lit(0))
 
 
-def ranked(df: DataFrame, group: str, order: list[str], name: str = "rank") -> DataFrame:
+def stored_place(df: DataFrame) -> Column | None:
+    """Where each row lies in the table's files: file, part of it and row; None if the table is not read from files as it is."""
+    try:
+        name = df.select("_metadata.file_name", "_metadata.row_index") and F.col("_metadata.file_name")
+    except AnalysisException:
+        return None
+    number = lambda pattern: F.coalesce(F.regexp_extract(name, pattern, 1).try_cast("long"), F.lit(0))
+    return F.struct(number(r"^part-(\d+)").alias("file"), number(r"-c(\d+)\.").alias("part"), F.col("_metadata.row_index").alias("row"))
+
+
+def ranked(df: DataFrame, group: str, order: list[str], name: str = "rank", stretch: Column | None = None) -> DataFrame:
     """Add each row's zero-based rank within its group, in a fixed pseudo-random order.
 
     Rows are ranked inside (group, salt) and shifted by the counts of the group's
     earlier salts, so a group that holds most of the rows is still spread over all tasks.
+    With ``stretch``, which must rise with ``order``, as the salt, the ranks follow ``order`` itself.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(partitions(df.sparkSession) * 4)))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(partitions(df.sparkSession) * 4)) if stretch is None else stretch)
     inner = Window.partitionBy(group, "_salt").orderBy(*order)
     counts = salted.groupBy(F.col(group).alias("_group"), F.col("_salt").alias("_of")).agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)

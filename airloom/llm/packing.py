@@ -13,10 +13,10 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airloom.llm.common import ranked, read, saved
+from airloom.llm.common import ranked, read, saved, stored_place
 from airloom.llm.tokens import encoder, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
@@ -25,6 +25,8 @@ LENGTH_STEP = 16
 END_OF_TEXT = 1
 #: The column generation stops when no pattern could save more than this share of the sequences.
 GAP = 1e-2
+#: Documents that are ranked together when sequences follow the stored order.
+STRETCH_DOCS = 4096
 
 
 def best_pattern(value: np.ndarray, size: np.ndarray, capacity: int) -> np.ndarray:
@@ -112,34 +114,59 @@ def cut_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKEN
         *[c for c in docs.columns if c != text], "_piece.*")
 
 
-def pack(pieces: DataFrame, order: list[str], length: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP) -> DataFrame:
+class Deal:
+    """Which sequence and slot each piece gets, by its length class and its rank in it.
+
+    The patterns take turns: in each of ``rounds`` rounds every pattern has at most one
+    sequence, the most frequent one always. Pieces are dealt round by round, so sequences
+    follow the order of the ranks in all length classes at once.
+    """
+
+    def __init__(self, patterns: list[tuple[np.ndarray, int]]) -> None:
+        self.columns = np.array([c for c, _ in patterns], np.int64)
+        self.times = np.array([n for _, n in patterns], np.int64)
+        self.rounds = int(self.times.max(initial=1))
+        self.slots = np.cumsum(self.columns, axis=1) - self.columns if patterns else self.columns  # before those of each class
+
+    def place(self, size: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequences and slots for ranks in the length class at index ``size``."""
+        own = np.flatnonzero(self.columns[:, size])
+        each, times = self.columns[own, size], self.times[own]
+        dealt = lambda turn: (turn[:, None] * times // self.rounds) @ each
+        low, high = np.zeros(len(ranks), np.int64), np.full(len(ranks), self.rounds)
+        while (high - low > 1).any():  # the last round before which no more than ``rank`` pieces are dealt
+            middle = (low + high) // 2
+            early = dealt(middle) <= ranks
+            low, high = np.where(early, middle, low), np.where(early, high, middle)
+        before = low[:, None] * self.times // self.rounds
+        runs = (low[:, None] + 1) * self.times // self.rounds - before
+        ends = np.cumsum(runs[:, own] * each, axis=1)
+        left = ranks - dealt(low)
+        k = (ends <= left[:, None]).sum(1)
+        row, pattern = np.arange(len(ranks)), own[k]
+        sequence = before.sum(1) + (np.cumsum(runs, axis=1) - runs)[row, pattern]
+        return sequence, self.slots[pattern, size] + left - ends[row, k] + each[k]
+
+
+def pack(pieces: DataFrame, order: list[str], length: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP, stretch: Column | None = None) -> DataFrame:
     """Give each piece its sequence_id and offset. Pieces have a ``length`` of 1 to ``length`` tokens.
 
     Sequences are gapless from offset 0, and ids count from 0. An empty table stays empty.
+    Sequences follow a fixed pseudo-random order of the pieces, or with ``stretch`` (see ``ranked``) ``order`` itself.
     """
-    spark = pieces.sparkSession
     pieces = pieces.withColumn("_size", F.ceil(F.col("length") / step).cast("int"))
     histogram = np.array(sorted(map(tuple, pieces.groupBy("_size").count().collect())), dtype=np.int64).reshape(-1, 2)
     size, demand = histogram[:, 0], histogram[:, 1]
-    given, taken, spans = 0, np.zeros(len(size), np.int64), []
-    for column, times in packing_patterns(size, demand, length // step) if len(size) else []:
-        slot = 0
-        for k in np.flatnonzero(column):
-            spans.append((size[k], taken[k], column[k], given, slot))
-            taken[k] += column[k] * times
-            slot += column[k]
-        given += times
-    table = np.array(sorted(spans), dtype=np.int64).reshape(-1, 5)
-    first = (table[:, 0] << 44) + table[:, 1]  # length class, then rank within it
+    deal = Deal(packing_patterns(size, demand, length // step) if len(size) else [])
 
     @F.pandas_udf("struct<sequence_id:long,slot:long>")
     def place(sizes: pd.Series, ranks: pd.Series) -> pd.DataFrame:
-        row = np.searchsorted(first, (sizes.to_numpy(np.int64) << 44) + ranks.to_numpy(np.int64), "right") - 1
-        _, start, each, sequence, slot = table[row].T
-        turn, within = np.divmod(ranks.to_numpy(np.int64) - start, np.maximum(each, 1))
-        return pd.DataFrame({"sequence_id": sequence + turn, "slot": slot + within})
+        sizes, ranks, out = sizes.to_numpy(np.int64), ranks.to_numpy(np.int64), np.empty((2, len(ranks)), np.int64)
+        for k in np.unique(sizes):
+            out[:, sizes == k] = deal.place(int(np.searchsorted(size, k)), ranks[sizes == k])
+        return pd.DataFrame({"sequence_id": out[0], "slot": out[1]})
 
-    placed = ranked(pieces, "_size", order, "_rank").withColumn("_place", place("_size", "_rank"))
+    placed = ranked(pieces, "_size", order, "_rank", stretch).withColumn("_place", place("_size", "_rank"))
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(*[c for c in pieces.columns if c != "_size"], F.col("_place.sequence_id").alias("sequence_id"), F.col("_place.slot").alias("_slot"))
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop("_slot")
@@ -151,6 +178,16 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return pack(pieces, ["doc_id", "start", "ids_crc32"])
 
 
+def pack_in_stored_order(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Like ``pack_documents``, but the sequences follow the order in which the documents are stored."""
+    if (place := stored_place(docs)) is None:
+        docs = saved(docs, "documents")
+        place = stored_place(docs)
+    pieces = saved(cut_documents(docs.select("doc_id", "text", place.alias("_stored")), vocabulary), "pieces")
+    stretch = F.struct("_stored.file", "_stored.part", F.floor(F.col("_stored.row") / STRETCH_DOCS).alias("rows"))
+    return pack(pieces, ["_stored", "start"], stretch=stretch).drop("_stored")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
     return pack_documents(read(spark, data_dir, "documents"), vocabulary_path())

@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokens.vocabulary_path())
+    """Tokenise the documents and pack them into sequences of 2,048 tokens, which follow the stored mix."""
+    return packing.pack_in_stored_order(docs, tokens.vocabulary_path())
 
 
 STAGES = [

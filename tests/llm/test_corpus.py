@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from airloom.llm import language, mixing, near_vectors, packing, pages, quality, similar, spans, tokens, topk
+from airloom.llm.common import saved
 
 SCHEMA = "doc_id long, text string, source string"
 WORDS = [a + b for a in "the of an er ion st Mar über".split() for b in "ta re no li".split()]
@@ -152,6 +154,20 @@ def test_packed_pieces_hold_every_id_once(docs):
     assert packing.pack_documents(docs.limit(0), tokens.vocabulary_path()).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    """Made-up sources of unlike lengths alternate over the sequences by their weights, until the small ones end."""
+    rows = [(k, prose(k, (60, 150, 500)[k % 3]), "abc"[k % 3]) for k in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = saved(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    found = corpus_pipeline.pack_sequences(spark, mixed, "").where("start = 0").collect()
+    last = max(r.sequence_id for r in found)
+    for source in range(3):
+        own = np.array([r.sequence_id for r in found if r.doc_id % 3 == source]) / last
+        assert np.abs(np.sort(own) - np.linspace(0, 1, len(own))).max() < 0.1
+    slot = {r.doc_id: r.mix_slot for r in mixing.mix(docs, mixing.flattened_weights(docs)).collect()}
+    assert np.corrcoef([slot[r.doc_id] for r in found], [r.sequence_id for r in found])[0, 1] > 0.9  # ranks within few pieces of a length scatter
+
+
 @pytest.mark.parametrize("weights", [
     [5, 3, 1.5, 0.5], [1], [2**0.5, 3**0.5, 0.01], [10, *[20 / 19] * 19], [0.45, 0.45, *[0.025] * 4], [k**0.5 for k in range(1, 1200)]], ids=len)
 def test_mix_stays_within_one_block(weights):
