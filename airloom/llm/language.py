@@ -21,7 +21,8 @@ from airloom.llm.blocks import WORD_BYTE, Distinct, Words, answered, ask, dealt,
 from airloom.llm.common import hash_remainder, read
 from airloom.llm.tokens import byte_ranks, vocabulary_path
 
-PIECE_BYTES = 7
+#: Pieces of up to this many bytes are found by the bytes themselves, longer ones by a 64-bit name.
+PACKED_BYTES = 7
 END = np.uint64(0x5851F42D4C957F2D)  # the name of the token that ends a text
 FIRST = np.uint64(1 << 63)
 SLOTS = 1 << 19
@@ -29,8 +30,8 @@ SLOTS = 1 << 19
 PASSES = 2
 
 
-def vocabulary_scores(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Packed pieces of up to PIECE_BYTES lower-case bytes, and log probabilities that fall with their rank; the last is the word's end."""
+def vocabulary_scores(path: str) -> tuple[list[bytes], np.ndarray]:
+    """All lower-case pieces, the short ones first, and log probabilities that fall with their rank; the last is the word's end."""
     with open(path, encoding="utf-8") as file:
         ranks = byte_ranks(json.load(file))
     if ranks is None:
@@ -38,18 +39,30 @@ def vocabulary_scores(path: str) -> tuple[np.ndarray, np.ndarray]:
     pieces = {bytes([b]): 50_000 for b in np.flatnonzero(WORD_BYTE).tolist()}
     for token, rank in ranks.items():
         piece = token.strip(b" ")
-        if 0 < len(piece) <= PIECE_BYTES and piece == piece.lower() and WORD_BYTE[list(piece)].all():
+        if piece and piece == piece.lower() and WORD_BYTE[list(piece)].all():
             pieces[piece] = min(rank, pieces.get(piece, rank))
-    packed = np.array([int.from_bytes(p, "little") | len(p) << 56 for p in pieces], np.uint64)
-    weight = 1 / (np.array(list(pieces.values())) + 100.0)
-    return packed, np.log(np.append(weight / weight.sum() * 0.75, 0.25))
+    ordered = sorted(pieces, key=lambda p: len(p) > PACKED_BYTES)
+    weight = 1 / (np.array([pieces[p] for p in ordered]) + 100.0)
+    return ordered, np.log(np.append(weight / weight.sum() * 0.75, 0.25))
 
 
 class Lattice:
     """Piece scores, found by the bytes at a position."""
 
-    def __init__(self, packed: np.ndarray, scores: np.ndarray) -> None:
-        self.packed, self.scores = packed, scores
+    def __init__(self, pieces: list[bytes], scores: np.ndarray) -> None:
+        """``pieces`` has those of up to PACKED_BYTES bytes first."""
+        self.count, self.scores = len(pieces), scores
+        packed = np.array([int.from_bytes(p, "little") | len(p) << 56 for p in pieces if len(p) <= PACKED_BYTES], np.uint64)
+        self.long: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # names in order and their pieces, by length
+        for size in sorted({len(p) for p in pieces if len(p) > PACKED_BYTES}):
+            own = np.array([k for k, p in enumerate(pieces) if len(p) == size])
+            chars = np.frombuffer(b"".join(pieces[k] for k in own), np.uint8).reshape(-1, size)
+            names = np.zeros(len(own), np.uint64)
+            for k in range(size):
+                names = self._longer(names, chars[:, k])
+            order = np.argsort(names)
+            self.long[size] = names[order], own[order]
+        self.starts = np.unique([int.from_bytes(p[:PACKED_BYTES], "little") for p in pieces if len(p) > PACKED_BYTES]).astype(np.uint64)
         self.table = np.full((2, SLOTS), len(packed))  # two places for each hash; the seed is one that needs no third
         for self.seed in range(1000):
             slot = self._slot(packed)
@@ -61,38 +74,66 @@ class Lattice:
         self.table[1, slot[order][again]] = order[again]
         self.known = np.append(packed, np.uint64(0))
 
+    @staticmethod
+    def _longer(names: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Names of strings that have one more byte each."""
+        return mix(names * np.uint64(0x9E3779B97F4A7C15) + chars.astype(np.uint64) + np.uint64(1))
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys + np.uint64(self.seed)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
-    def pieces(self, chars: np.ndarray) -> np.ndarray:
-        """For each position and length the piece that starts there, or the number of pieces if there is none."""
-        padded = np.append(chars, np.zeros(PIECE_BYTES, np.uint8)).astype(np.uint64)
-        out, key = np.empty((len(chars), PIECE_BYTES), np.int32), np.zeros(len(chars), np.uint64)
-        for k in range(PIECE_BYTES):
+    def pieces(self, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """For each position and length the piece that starts there, or the number of pieces if there is none.
+
+        ``left`` is how many bytes each position's word still has; there are as many columns as the longest piece found needs.
+        """
+        padded = np.append(chars, np.zeros(PACKED_BYTES, np.uint8)).astype(np.uint64)
+        out, key = np.empty((len(chars), PACKED_BYTES), np.int32), np.zeros(len(chars), np.uint64)
+        for k in range(PACKED_BYTES):
             key = key | padded[k : k + len(chars)] << np.uint64(8 * k)
             full = key | np.uint64((k + 1) << 56)
             one, two = self.table[:, self._slot(full)]
-            out[:, k] = np.where(self.known[one] == full, one, np.where(self.known[two] == full, two, len(self.packed)))
+            out[:, k] = np.where(self.known[one] == full, one, np.where(self.known[two] == full, two, self.count))
+        if not self.long:
+            return out
+        at = np.flatnonzero(left > PACKED_BYTES)
+        at = at[self.starts[np.minimum(np.searchsorted(self.starts, key[at]), len(self.starts) - 1)] == key[at]]
+        names, found = np.zeros(len(at), np.uint64), {}
+        for size in range(1, max(self.long) + 1):
+            if not (inside := left[at] >= size).all():
+                at, names = at[inside], names[inside]
+            if not len(at):
+                break
+            names = self._longer(names, chars[at + size - 1])
+            if size in self.long:
+                known, piece = self.long[size]
+                place = np.minimum(np.searchsorted(known, names), len(known) - 1)
+                if (same := known[place] == names).any():
+                    found[size] = at[same], piece[place[same]]
+        if found:
+            out = np.concatenate([out, np.full((len(chars), max(found) - PACKED_BYTES), self.count, np.int32)], axis=1)
+            for size, (where, piece) in found.items():
+                out[where, size - 1] = piece
         return out
 
     def words(self, chars: np.ndarray, lengths: np.ndarray, expected: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each word, and the expected uses of each piece in all of them."""
-        pieces = self.pieces(chars)
-        scores = np.append(self.scores[:-1], -np.inf)[pieces]
-        starts, total, uses = np.cumsum(lengths) - lengths, np.empty(len(lengths)), np.zeros(len(self.packed) + 1)
+        pieces = self.pieces(chars, np.repeat(np.cumsum(lengths), lengths) - np.arange(len(chars)))
+        scores, longest = np.append(self.scores[:-1], -np.inf)[pieces], pieces.shape[1]
+        starts, total, uses = np.cumsum(lengths) - lengths, np.empty(len(lengths)), np.zeros(self.count + 1)
         order = np.argsort(lengths, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
             size, at = int(lengths[group[0]]), starts[group]
             forward = np.full((size + 1, len(group)), -np.inf)
             forward[0] = 0
             for j in range(1, size + 1):
-                forward[j] = np.logaddexp.reduce([forward[j - k] + scores[at + j - k, k - 1] for k in range(1, min(j, PIECE_BYTES) + 1)])
+                forward[j] = np.logaddexp.reduce([forward[j - k] + scores[at + j - k, k - 1] for k in range(1, min(j, longest) + 1)])
             total[group] = forward[size] + self.scores[-1]
             if expected:
                 backward = np.full((size + 1, len(group)), -np.inf)
                 backward[size] = -forward[size]
                 for i in range(size - 1, -1, -1):
-                    arcs = [scores[at + i, k - 1] + backward[i + k] for k in range(1, min(size - i, PIECE_BYTES) + 1)]
+                    arcs = [scores[at + i, k - 1] + backward[i + k] for k in range(1, min(size - i, longest) + 1)]
                     backward[i] = np.logaddexp.reduce(arcs)
                     for k, arc in enumerate(arcs):
                         uses += np.bincount(pieces[at + i, k], np.exp(forward[i] + arc), len(uses))
@@ -139,7 +180,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int
     """
     blocks = text_blocks(docs, mark=held_out.cast("long"))
     count = ranges(blocks)
-    packed, prior = vocabulary_scores(vocabulary)
+    pieces, prior = vocabulary_scores(vocabulary)
 
     def question(row):
         tokens = Tokens(row, count)
@@ -156,7 +197,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int
     n, v = known.select("answers").mapInPandas(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
 
     def expect(batches: Iterator[pd.DataFrame], scores: np.ndarray) -> Iterator[pd.DataFrame]:
-        lattice, uses = Lattice(packed, scores), np.zeros(len(packed) + 1)
+        lattice, uses = Lattice(pieces, scores), np.zeros(len(pieces) + 1)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 tokens = Tokens(row, count)
@@ -172,7 +213,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int
         scores = np.log(weight / weight.sum())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(packed, scores)
+        lattice = Lattice(pieces, scores)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 tokens, docs = Tokens(row, count), len(row.starts)

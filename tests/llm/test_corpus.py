@@ -98,17 +98,25 @@ def test_scores_are_probabilities(docs):
 
     rows = language.score_texts(docs, F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False)), tokens.vocabulary_path()).collect()
     assert len(rows) == docs.count() and all(r.score < 0 and np.isfinite(r.score) for r in rows)
-    packed, scores = language.vocabulary_scores(tokens.vocabulary_path())
-    lattice = language.Lattice(packed, scores)
-    piece = {int(p): s for p, s in zip(packed, scores)}
+
+
+def test_lattice_holds_every_piece():
+    pieces, scores = language.vocabulary_scores(tokens.vocabulary_path())
+    lattice, piece = language.Lattice(pieces, scores), dict(zip(pieces, scores))
+    assert max(map(len, pieces)) > 100
 
     def paths(word: bytes) -> float:
         """The sum over all segmentations, one by one."""
-        return 1.0 if not word else sum(np.exp(piece.get(int.from_bytes(word[:k], "little") | k << 56, -np.inf)) * paths(word[k:]) for k in range(1, min(7, len(word)) + 1))
+        return 1.0 if not word else sum(np.exp(piece[word[:k]]) * paths(word[k:]) for k in range(1, len(word) + 1) if word[:k] in piece)
 
-    for word in (b"", b"a", b"thereon", b"zzzz", "über".encode()):
+    tried = [b"", b"a", b"thereon", b"zzzz", "über".encode(), b"international", b"xinformationally", b"governments"]
+    together, uses = lattice.words(np.frombuffer(b"".join(tried), np.uint8), np.array([len(w) for w in tried]), expected=True)
+    for word, found in zip(tried, together):
         got = lattice.words(np.frombuffer(word, np.uint8), np.array([len(word)]))[0][0]
-        assert got == pytest.approx(np.log(paths(word)) + scores[-1])
+        assert got == pytest.approx(np.log(paths(word)) + scores[-1]) and found == pytest.approx(got)
+    assert sum(n * len(p) for n, p in zip(uses, pieces)) == pytest.approx(sum(map(len, tried)))
+    for word in (p for p in pieces if len(p) > 12):
+        assert lattice.pieces(np.frombuffer(word, np.uint8), np.arange(len(word), 0, -1))[0, len(word) - 1] == pieces.index(word)
 
 
 @settings(max_examples=60, deadline=None)
