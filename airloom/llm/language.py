@@ -3,7 +3,8 @@
 A word is a path through a lattice whose arcs are the pieces of an existing subword
 vocabulary, or one arc for the whole word if the corpus has it. Forward recursion in
 log space adds up all paths. The pieces start from the vocabulary's own ranks as
-scores, which a few passes of expected counts over the training words adjust.
+scores, which a few passes of expected counts adjust to the training words. Each
+distinct word counts once there, however the texts are stored.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.blocks import WORD_BYTE, Distinct, Words, answered, ask, dealt, mix, ranges, text_blocks
-from airloom.llm.common import hash_remainder, read
+from airloom.llm.common import hash_remainder, read, saved
 from airloom.llm.tokens import byte_ranks, vocabulary_path
 
 #: Pieces of up to this many bytes are found by the bytes themselves, longer ones by a 64-bit name.
@@ -188,27 +189,29 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int
 
     known = ask(blocks, question, corpus_counts, "answers")
 
-    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def training_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each distinct token of the training texts once in the whole corpus, in the first block that has it."""
         for batch in batches:
-            own = np.concatenate([answered(a, "u8") for a in batch["answers"]] or [np.zeros(0, np.uint64)])
-            own = own[own & FIRST > 0] ^ FIRST
-            yield pd.DataFrame({"n": [int(own.sum())], "v": [int((own > 0).sum())]})
+            for row in batch.itertuples(index=False):
+                own = answered(row.answers, "u8")
+                chosen = np.flatnonzero((own & FIRST > 0) & (own & ~FIRST > 0))
+                chars, lengths = Tokens(row, count).texts(chosen)
+                yield pd.DataFrame({"n": [int((own[chosen] ^ FIRST).sum())], "v": [len(chosen)], "chars": [chars.tobytes()], "lengths": [lengths.astype(np.int64).tobytes()]})
 
-    n, v = known.select("answers").mapInPandas(totals, "n long, v long").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+    distinct = saved(known.mapInPandas(training_words, "n long, v long, chars binary, lengths binary"), "training_words")
+    n, v = distinct.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
 
     def expect(batches: Iterator[pd.DataFrame], scores: np.ndarray) -> Iterator[pd.DataFrame]:
         lattice, uses = Lattice(pieces, scores), np.zeros(len(pieces) + 1)
         for batch in batches:
             for row in batch.itertuples(index=False):
-                tokens = Tokens(row, count)
-                chosen = np.flatnonzero(tokens.training_counts)
-                uses[:-1] += lattice.words(*tokens.texts(chosen), expected=True)[1]
-                uses[-1] += len(chosen)
+                uses[:-1] += lattice.words(np.frombuffer(row.chars, np.uint8), np.frombuffer(row.lengths, np.int64), expected=True)[1]
+                uses[-1] += row.v
         yield pd.DataFrame({"piece": np.arange(len(uses)), "uses": uses})
 
     scores = prior
     for _ in range(passes):
-        uses = blocks.mapInPandas(partial(expect, scores=scores), "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
+        uses = distinct.mapInPandas(partial(expect, scores=scores), "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas()
         weight = np.exp(prior) + (np.bincount(uses["piece"], uses["uses"], len(prior)) if len(uses) else 0)
         scores = np.log(weight / weight.sum())
 

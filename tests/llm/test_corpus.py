@@ -100,6 +100,14 @@ def test_scores_are_probabilities(docs):
     assert len(rows) == docs.count() and all(r.score < 0 and np.isfinite(r.score) for r in rows)
 
 
+def test_scores_do_not_depend_on_blocks(docs):
+    from pyspark.sql import functions as F
+
+    held_out = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
+    scored = lambda parts: sorted((r.doc_id or -1, r.n_known, round(r.score, 6)) for r in language.score_texts(docs.repartition(parts, "doc_id"), held_out, tokens.vocabulary_path()).collect())
+    assert scored(1) == scored(7)
+
+
 def test_lattice_holds_every_piece():
     pieces, scores = language.vocabulary_scores(tokens.vocabulary_path())
     lattice, piece = language.Lattice(pieces, scores), dict(zip(pieces, scores))
