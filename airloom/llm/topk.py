@@ -53,30 +53,36 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables have vec_id and ``components`` (array<long>, below 2^28 in size, so
     that scores fit a long). A query's own vec_id is no candidate; ties go to the
     smaller vec_id; vectors of another length than the query's are not compared.
+    Repeated rows, of queries or vectors, count once. Rows that share a vec_id but not
+    their components stay apart: each such query has its own k rows, each such vector its own score.
     Queries and vectors meet block by block; each block keeps k rows for a query.
     """
     blocks = {}
     for name, table, size in (("query", queries, BLOCK_QUERIES), ("data", vectors, BLOCK_VECTORS)):
         blocks[name] = max(1, math.ceil(table.count() / size))
+    name = F.xxhash64("components").alias("name")
     block = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    data = vectors.select("vec_id", "components", F.size("components").alias("d"), block(blocks["data"]).alias("b"), every(blocks["query"]).alias("q"))
-    asked = queries.select("vec_id", "components", F.size("components").alias("d"), block(blocks["query"]).alias("q"), every(blocks["data"]).alias("b"))
+    data = vectors.select("vec_id", "components", name, F.size("components").alias("d"), block(blocks["data"]).alias("b"), every(blocks["query"]).alias("q"))
+    asked = queries.select("vec_id", "components", name, F.size("components").alias("d"), block(blocks["query"]).alias("q"), every(blocks["data"]).alias("b"))
+
+    def once(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[~rows[["vec_id", "name"]].duplicated()]  # equal rows are in the same block
 
     def search(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, data, asked = [], once(data), once(asked)
         if len(data) and len(asked):
             ids, matrix = data["vec_id"].to_numpy(np.int64), np.stack(data["components"].to_numpy()).astype(np.int64)
             falling = np.argsort(-matrix, axis=0, kind="stable")
-            for query_id, query in zip(asked["vec_id"], asked["components"]):
+            for query_id, name, query in zip(asked["vec_id"], asked["name"], asked["components"]):
                 best = block_top_k(ids, matrix, query_id, np.asarray(query, np.int64), falling, k)
-                found += [(query_id, vec_id, score) for score, vec_id in best]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+                found += [(query_id, name, vec_id, score) for score, vec_id in best]
+        return pd.DataFrame(found, columns=["query_id", "name", "vec_id", "score"]).astype("int64")
 
     keys = ["q", "b", "d"]
     found = asked.groupBy(*keys)
-    found = data.groupBy(*keys).cogroup(found).applyInPandas(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = data.groupBy(*keys).cogroup(found).applyInPandas(search, "query_id long, name long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "name").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -227,6 +227,16 @@ def test_top_k_matches_brute_force(spark):
         assert [(-x.score, x.vec_id) for x in sorted(found, key=lambda x: x.rank) if x.query_id == q] == scores
 
 
+def test_top_k_of_repeated_rows(spark):
+    r = np.random.default_rng(2)
+    data = [(k, r.integers(-9, 10, 6).tolist()) for k in range(60)]
+    once, twice = (spark.createDataFrame(rows, "vec_id long, components array<long>") for rows in (data, data + data))
+    found, expected = (sorted(map(tuple, topk.top_k(t, t.where("vec_id % 20 = 0"), 5).collect())) for t in (twice, once))
+    assert found == expected and len(found) == 15
+    other = spark.createDataFrame([(0, [-x for x in data[0][1]])], "vec_id long, components array<long>")
+    assert topk.top_k(once, once.where("vec_id = 0").union(other), 5).count() == 10
+
+
 def test_near_vectors_match_brute_force(spark):
     r = np.random.default_rng(1)
     centres = r.standard_normal((12, 32))
