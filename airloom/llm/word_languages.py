@@ -208,8 +208,12 @@ def fit_languages(docs: DataFrame, per_language: int = FIT_TEXTS) -> Model:
     A doc_id with several rows counts once. Any number of languages is possible, but time grows with its square.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("turn", turn).where(F.col("turn") <= per_language).select("doc_id", "lang")
+    # about three times the rows needed go on to the exact choice, so that a frequent language's rows do not meet in one task
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    few = known.withColumn("place", place).join(F.broadcast(counts), "lang").where(F.col("place") * F.col("rows") <= 3 * per_language)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    chosen = few.withColumn("turn", turn).where(F.col("turn") <= per_language).select("doc_id", "lang")
     rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
