@@ -21,7 +21,12 @@ from airloom.schemas import MONITOR, SITE
 # Concentration thresholds per parameter code used by exceedance counts and
 # alerts: NO2 100 ppb, SO2 75 ppb, ozone 0.070 ppm, PM2.5 35 ug/m3.
 EXCEEDANCE_THRESHOLDS = {40120: 100.0, 40130: 75.0, 40140: 0.070, 40170: 35.0}
-OZONE = 40140
+OZONE, PARTICLES = 40140, 40170
+# (level, index) points of the air quality index: ozone in ppm over eight hours, fine particles in ug/m3 over a day.
+INDEX_POINTS = {
+    OZONE: ((0, 0), (0.054, 50), (0.070, 100), (0.085, 150), (0.105, 200), (0.200, 300)),
+    PARTICLES: ((0, 0), (12, 50), (35.4, 100), (55.4, 150), (150.4, 200), (250.4, 300), (500.4, 500)),
+}
 WIND_SPEED, WIND_DIRECTION, TEMPERATURE = 60110, 60120, 60130
 
 
@@ -255,6 +260,34 @@ def ozone_fourth_highest_daily_max(spark: SparkSession, data_dir: str) -> DataFr
     return fourth_highest(daily_max_8h(spark, data_dir))
 
 
+def index_value(level: Column, points: tuple[tuple[float, float], ...]) -> Column:
+    """The index of a level by straight lines between (level, index) points; outside them it is that of the nearest point."""
+    value = F.lit(float(points[-1][1]))
+    for (low, below), (high, above) in reversed(list(zip(points, points[1:]))):
+        value = F.when(level <= high, below + (level - low) * (above - below) / (high - low)).otherwise(value)
+    return F.when(level < points[0][0], float(points[0][1])).otherwise(value)
+
+
+def air_quality_index(ozone_days: DataFrame, cur: DataFrame, points: dict[int, tuple[tuple[float, float], ...]] = INDEX_POINTS,
+                      min_readings: int = 18) -> DataFrame:
+    """Per county and day, the largest index of its monitors and the parameter that sets it.
+
+    Ozone counts by its daily maximum eight-hour mean, particles by the mean of a day with enough readings.
+    """
+    particles = cur.where((F.col("parameter_code") == PARTICLES) & (F.col("sample_measurement") != -999)).groupBy(
+        *MONITOR, F.col("date_gmt").alias("date")).agg(F.avg("sample_measurement").alias("level"), F.count(F.lit(1)).alias("n"))
+    levels = ozone_days.select(*MONITOR, "date", F.col("max_8h").alias("level")).unionByName(particles.where(F.col("n") >= min_readings).drop("n"))
+    index = F.coalesce(*[F.when(F.col("parameter_code") == code, index_value(F.col("level"), p)) for code, p in points.items()])
+    return levels.withColumn("index", index).groupBy("state_code", "county_code", "date").agg(
+        F.max("index").alias("air_index"), F.max_by("parameter_code", F.struct("index", F.negative("parameter_code"))).alias("main_parameter"),
+        F.count(F.lit(1)).alias("monitors"))
+
+
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air quality index per county from ozone and fine particles."""
+    return air_quality_index(daily_max_8h(spark, data_dir), current_readings(spark, data_dir))
+
+
 def stuck_runs(cur: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours repeating one non-null value."""
     v = _hour_values(cur)
@@ -619,6 +652,31 @@ ROLLING_8H_AVERAGE_SQL = ROLLING_8H_AVERAGE_SQL + """
 SELECT * FROM win WHERE valid_hours >= 6
 """
 
+DAILY_AIR_QUALITY_INDEX_SQL = f"""
+WITH ozone AS ({DAILY_MAX_8H_SQL}),
+particles AS (
+    {CURRENT_READINGS_SQL}
+    SELECT {_MONITOR_SQL}, date_gmt AS date, avg(sample_measurement) AS level FROM current_readings
+    WHERE parameter_code = 40170 AND sample_measurement <> -999 GROUP BY ALL HAVING count(*) >= 18
+),
+levels AS (
+    SELECT {_MONITOR_SQL}, date, greatest(max_8h, 0) AS level FROM ozone
+    UNION ALL SELECT {_MONITOR_SQL}, date, greatest(level, 0) FROM particles
+),
+lines(code, low, below, high, above) AS (VALUES
+    (40140, 0, 0, 0.054, 50), (40140, 0.054, 50, 0.070, 100), (40140, 0.070, 100, 0.085, 150), (40140, 0.085, 150, 0.105, 200),
+    (40140, 0.105, 200, 0.200, 300), (40140, 0.200, 300, 1e9, 300),
+    (40170, 0, 0, 12, 50), (40170, 12, 50, 35.4, 100), (40170, 35.4, 100, 55.4, 150), (40170, 55.4, 150, 150.4, 200),
+    (40170, 150.4, 200, 250.4, 300), (40170, 250.4, 300, 500.4, 500), (40170, 500.4, 500, 1e9, 500)),
+indexed AS (
+    SELECT v.*, l.below + (v.level - l.low) * (l.above - l.below) / (l.high - l.low) AS index
+    FROM levels v JOIN lines l ON v.parameter_code = l.code AND v.level >= l.low AND v.level < l.high
+)
+SELECT state_code, county_code, date, max(index) AS air_index, arg_max(parameter_code, (index, -parameter_code)) AS main_parameter,
+       count(*) AS monitors
+FROM indexed GROUP BY ALL
+"""
+
 STUCK_VALUE_RUNS_SQL = _HOUR_VALUES_SQL + f""",
 marked AS (
     SELECT *, CASE WHEN lag(hour) OVER w = hour - INTERVAL 1 HOUR AND lag(v) OVER w = v THEN 0 ELSE 1 END AS new_run

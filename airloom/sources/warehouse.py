@@ -44,19 +44,29 @@ class Warehouse:
         """Create any missing table empty; existing tables are kept (never dropped)."""
         from concurrent.futures import ThreadPoolExecutor
 
-        def create(name, schema):
-            writer = self.spark.createDataFrame([], schema).write.mode("append")
-            if name == "fact_aqs":
-                writer = writer.partitionBy("load_year")
-            writer.parquet(self.path(name))
-
-        schemas = dict(WAREHOUSE_SCHEMAS, load_log=LOAD_LOG_SCHEMA)
-        missing = [(n, s) for n, s in schemas.items() if not self.exists(n)]
+        missing = [n for n in (*WAREHOUSE_SCHEMAS, "load_log") if not self.exists(n)]
         with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
-            for f in [pool.submit(create, n, s) for n, s in missing]:
+            for f in [pool.submit(self._write_empty, n, "append") for n in missing]:
                 f.result()
         return self
 
+    def reset_tables(self, names: tuple[str, ...] = ("fact_aqs",)) -> "Warehouse":
+        """Run the setup again: the named tables are emptied, missing ones created and all others kept.
+
+        Dimension members keep their keys, so keys stored elsewhere stay valid. With the facts, the load log
+        is emptied too: a resumed backfill then loads every year again.
+        """
+        for name in names:
+            if self.exists(name):
+                self._write_empty(name, "overwrite")
+        if "fact_aqs" in names and self.exists("load_log"):
+            self._write_empty("load_log", "overwrite")
+        return self.create_star_tables()
+
+    def _write_empty(self, name: str, mode: str) -> None:
+        writer = self.spark.createDataFrame([], dict(WAREHOUSE_SCHEMAS, load_log=LOAD_LOG_SCHEMA)[name]).write.mode(mode)
+        (writer.partitionBy("load_year") if name == "fact_aqs" else writer).parquet(self.path(name))
+
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
@@ -122,7 +132,7 @@ class Warehouse:
         self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{self.path('fact_aqs')}/load_year={int(year)}")
 
     def record_year(self, year: int, fact_rows: int) -> None:
-        row = [(int(year), int(fact_rows), _dt.datetime.now().replace(microsecond=0))]
+        row = [(int(year), int(fact_rows), _dt.datetime.now())]
         self.spark.createDataFrame(row, LOAD_LOG_SCHEMA).write.mode("append").parquet(self.path("load_log"))
 
     def completed_years(self) -> set[int]:
