@@ -25,6 +25,8 @@ BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 16 << 20
 ROW_BITS = 20
 BLOCK_SCHEMA = "block long, doc_ids array<long>, marks array<long>, others array<string>, starts array<long>, stops array<long>, size long, data binary"
+#: JSON options that keep microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +50,7 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
         (F.lit(0) if mark is None else mark).cast("long").alias("mark"),
-        (F.to_json(F.struct(*others)) if others else F.lit(None).cast("string")).alias("other"))
+        (F.to_json(F.struct(*others), EXACT_TIMES) if others else F.lit(None).cast("string")).alias("other"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size, number = [], 0, TaskContext.get().partitionId() << 16
@@ -75,7 +77,7 @@ def text_blocks(docs: DataFrame, mark: Column | None = None, others: list[str] |
 
 def restored(found: DataFrame, docs: DataFrame, others: list[str]) -> DataFrame:
     """The documents' own columns from doc_id, text and the JSON of the others in column ``other``."""
-    rest = F.from_json("other", docs.select(*others).schema)
+    rest = F.from_json("other", docs.select(*others).schema, EXACT_TIMES)
     return found.withColumn("other", rest).select(*[F.col("other")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
 
 

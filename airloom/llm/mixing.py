@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.llm.common import partitions, ranked, read
+from airloom.llm.common import partitions, ranked, read, saved, stored_place
 
 #: The least number of slots in a period.
 PERIOD = 1000
@@ -146,10 +146,17 @@ def flattened_weights(docs: DataFrame, source: str = "source", power: float = 0.
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """The same rows, laid out so that reading their files in order gives the mix of ``mixed_documents``."""
-    mixed = mix(docs, flattened_weights(docs))
-    parts = partitions(docs.sparkSession)
-    return mixed.repartitionByRange(parts, "mix_slot", "mix_index").sortWithinPartitions("mix_slot", "mix_index").select(*docs.columns)
+    """The same rows, laid out so that reading their files in order gives the mix of ``mixed_documents``.
+
+    Slots are found from each row's place, doc_id and source alone, so the texts move only to meet them and to their new place.
+    """
+    if stored_place(docs) is None:
+        docs = saved(docs, "unmixed")
+    place = stored_place(docs).alias("place")
+    slots = mix(docs.select("doc_id", "source", place), flattened_weights(docs)).select("place", "mix_slot", "mix_index")
+    placed = docs.select(F.struct(*docs.columns).alias("row"), place).join(slots, "place")
+    order = ["mix_slot", "mix_index"]
+    return placed.select("row", *order).repartitionByRange(partitions(docs.sparkSession), *order).sortWithinPartitions(*order).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,9 @@ OVERLAP_BYTES = 1 << 10
 #: How the byte-level vocabularies split text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Blanks in a row that the pattern above may lack the stack for. All but the last of them are one word if text follows.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 
 def byte_ranks(spec: dict) -> dict[bytes, int] | None:
     """Merge ranks by token bytes, if the file is a plain byte-level BPE whose ids follow its merge order; else None."""
@@ -48,6 +52,31 @@ def byte_ranks(spec: dict) -> dict[bytes, int] | None:
     return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
 
 
+@lru_cache(maxsize=4)
+def library(path: str):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    return model
+
+
+def library_ids(path: str, text: str) -> np.ndarray:
+    return np.array(library(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def around_blanks(text: str, short: Callable[[str], np.ndarray], path: str, special: tuple[str, ...]) -> np.ndarray:
+    """Ids of a text of which very long runs of blanks go to the file's own library."""
+    parts, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        # the last blank belongs to what follows, unless nothing or a special token does
+        end = run.end() if run.end() == len(text) or special and text.startswith(special, run.end()) else run.end() - 1
+        parts += [short(text[start : run.start()]), library_ids(path, text[run.start() : end])]
+        start = end
+    return np.concatenate([*parts, short(text[start:])])
+
+
 class Encoder:
     """Ids of whole texts as the vocabulary file's own library gives them, without added special tokens.
 
@@ -71,17 +100,13 @@ class Encoder:
 
             special = {t["content"]: t["id"] for t in spec["added_tokens"]}
             fast = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-            self.encode = lambda text: fast.encode_to_numpy(text, allowed_special="all")
+            short = lambda text: fast.encode_to_numpy(text, allowed_special="all")
+            self.encode = lambda text: short(text) if len(text) < 100_000 else around_blanks(text, short, path, tuple(special))
             self.widths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
             for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
                 self.widths[i] = len(token)
         else:
-            from tokenizers import Tokenizer
-
-            model = Tokenizer.from_file(path)
-            model.no_truncation()
-            model.no_padding()
-            self.encode = lambda text: np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
+            self.encode = lambda text: library_ids(path, text)
 
     def pieces(self, text: str) -> Iterator[np.ndarray]:
         """Arrays of ids that together are the encoding of the text."""
