@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HHMM_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Letters by which a cast takes other text for a number: 1d, 1f, 0x1p3, NaN, Infinity.
+FOOLING_LETTERS = "dDfFxXnN"
 
 
 def _c(col) -> Column:
@@ -26,12 +26,13 @@ def parse_int(col) -> Column:
 
 def parse_float(col) -> Column:
     """32-bit float from decimal text; junk such as 'N/A', '1d' or 'NaN' gives null."""
-    return F.when(_c(col).rlike(NUMBER_PATTERN), _c(col).try_cast("float"))
+    return F.when(F.translate(_c(col), FOOLING_LETTERS, "") == _c(col), _c(col).try_cast("float"))
 
 
 def parse_date(col) -> Column:
     """DATE from strict 'yyyy-MM-dd' text; impossible dates such as 2021-02-29 give null."""
-    return F.when(_c(col).rlike(DATE_PATTERN), _c(col).try_cast("date"))
+    dashes = (F.substring(_c(col), 5, 1) == "-") & (F.substring(_c(col), 8, 1) == "-")
+    return F.when((F.length(_c(col)) == 10) & dashes & F.substring(_c(col), 10, 1).between("0", "9"), _c(col).try_cast("date"))
 
 
 def valid_hhmm(col) -> Column:

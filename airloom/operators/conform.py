@@ -17,11 +17,6 @@ UNUSED_COLUMNS = [
 ]
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case names with spaces turned into underscores, in one projection."""
-    return df.toDF(*[c.lower().replace(" ", "_") for c in df.columns])
-
-
 def round_coordinates(df: DataFrame, digits: int = 5) -> DataFrame:
     """Round both coordinates half-up to ``digits`` decimals, keeping them FLOAT."""
     return df.withColumn("latitude", F.round("latitude", digits)).withColumn("longitude", F.round("longitude", digits))
@@ -99,8 +94,3 @@ def yearly_modal_pairs(parsed: DataFrame, digits: int = 5) -> DataFrame:
     )
     group = ["extracted_year"] + SITE
     return modal_pairs(coordinate_votes(df, group), group)
-
-
-def repartition_by_site(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition rows by site so each site's rows share a partition (for per-site work downstream)."""
-    return df.repartition(partitions, *SITE) if partitions else df.repartition(*SITE)

@@ -272,36 +272,35 @@ def rebuild_warehouse(spark: SparkSession, silver_root: str, wh: Warehouse, digi
     so the generated keys the fact refers to are the stored ones.
     """
     conformed = conform_readings(read_silver(spark, silver_root), digits, per_year=False)
-    conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        specs = {
-            "dim_unit": (["units_of_measure"], conformed.select("units_of_measure").distinct()),
-            "dim_uncertainty": (["uncertainty"], conformed.select("uncertainty").distinct()),
-            "dim_parameter": (["parameter_code"], conformed.groupBy("parameter_code").agg(
-                F.min("parameter_name").alias("parameter_name"))),
-            "dim_method": (["method_type", "method_code", "method_name"],
-                           conformed.select("method_type", "method_code", "method_name").distinct()),
-            "dim_location": (SITE, conformed.groupBy(*SITE).agg(
-                F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
-                F.min("state_name").alias("state_name"), F.min("county_name").alias("county_name"))),
-            "dim_datetime": (["combined_datetime"], conformed.select("combined_datetime").distinct()
-                             .select("combined_datetime", *calendar_parts())),
-        }
-        stored = {}
-        for name, (natural, members) in specs.items():
-            key = f"{name}_id"
-            wh.overwrite(f"full_{name}", _with_generated_key(members, key))
-            dim = wh.spark.read.parquet(wh.path(f"full_{name}"))
-            stored[name] = (natural, key, dim, dim.count())
-        fact = conformed.withColumn("fact_id", F.monotonically_increasing_id())
-        for name, (natural, key, dim, n) in stored.items():
-            side = dim.select(key, *natural)
-            side = F.broadcast(side) if n <= BROADCAST_MAX_ROWS else side
-            fact = null_safe_join(fact, side, natural, "left")
-        keys = [v[1] for v in stored.values()]
-        wh.overwrite("full_fact", fact.select("fact_id", "sample_measurement", *keys))
-    finally:
-        conformed.unpersist()
+    # stored once: the members, the keys and the facts are all read from it
+    wh.overwrite("full_conformed", conformed)
+    conformed = wh.spark.read.schema(conformed.schema).parquet(wh.path("full_conformed"))
+    specs = {
+        "dim_unit": (["units_of_measure"], conformed.select("units_of_measure").distinct()),
+        "dim_uncertainty": (["uncertainty"], conformed.select("uncertainty").distinct()),
+        "dim_parameter": (["parameter_code"], conformed.groupBy("parameter_code").agg(
+            F.min("parameter_name").alias("parameter_name"))),
+        "dim_method": (["method_type", "method_code", "method_name"],
+                       conformed.select("method_type", "method_code", "method_name").distinct()),
+        "dim_location": (SITE, conformed.groupBy(*SITE).agg(
+            F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
+            F.min("state_name").alias("state_name"), F.min("county_name").alias("county_name"))),
+        "dim_datetime": (["combined_datetime"], conformed.select("combined_datetime").distinct()
+                         .select("combined_datetime", *calendar_parts())),
+    }
+    stored = {}
+    for name, (natural, members) in specs.items():
+        key = f"{name}_id"
+        wh.overwrite(f"full_{name}", _with_generated_key(members, key))
+        dim = wh.spark.read.parquet(wh.path(f"full_{name}"))
+        stored[name] = (natural, key, dim, dim.count())
+    fact = conformed.withColumn("fact_id", F.monotonically_increasing_id())
+    for name, (natural, key, dim, n) in stored.items():
+        side = dim.select(key, *natural)
+        side = F.broadcast(side) if n <= BROADCAST_MAX_ROWS else side
+        fact = null_safe_join(fact, side, natural, "left")
+    keys = [v[1] for v in stored.values()]
+    wh.overwrite("full_fact", fact.select("fact_id", "sample_measurement", *keys))
     out = wh.spark.read.parquet(wh.path("full_fact"))
     for name, (natural, key, dim, n) in stored.items():
         cols = {

@@ -30,6 +30,11 @@ def read_raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Lower-case names with spaces turned into underscores, in one projection."""
+    return df.toDF(*[c.lower().replace(" ", "_") for c in df.columns])
+
+
 def read_readings_csv(spark: SparkSession, bronze_root: str, feed: str) -> DataFrame:
     """One raw feed from headed CSV files in every batch folder: ``{root}/*/{feed}``.
 
@@ -46,7 +51,7 @@ def read_readings_csv(spark: SparkSession, bronze_root: str, feed: str) -> DataF
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(f"{bronze_root.rstrip('/')}/*/{feed}")
     )
-    renamed = df.toDF(*READING_COLUMNS).replace("", None)
+    renamed = normalize_column_names(df).replace("", None)
     source = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1)
     return renamed.select(*READING_COLUMNS, source.alias("source_file"))
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.parsing import parse_date, parse_float, parse_int
 from airloom.schemas import (
-    DATE_COLUMNS, FEEDS, FLOAT_COLUMNS, INT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA,
+    DATE_COLUMNS, FEEDS, FLOAT_COLUMNS, INT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SITE,
 )
 
 
@@ -105,3 +105,34 @@ def write_year_state_layout(parsed: DataFrame, path: str) -> None:
 
 def read_year_state_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+
+
+# -- layout by site ------------------------------------------------------------------------
+def site_key() -> Column:
+    """One text for a site's three codes; a missing code is a dash, so that equal sites have equal keys."""
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SITE])
+
+
+def write_by_site(parsed: DataFrame, schema: str, feed: str, root: str, groups: int = 32) -> str:
+    """Store a feed's silver rows as the table ``schema.feed``, in groups that each hold whole sites; returns its name.
+
+    The groups are Spark buckets by ``site_key``: both feeds of a schema join by site, and one site is read, without a shuffle or other
+    groups. A group that holds far more than others is written by several tasks. A table of that name is replaced.
+    """
+    spark, full = parsed.sparkSession, f"{schema}.{feed}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{root}/{schema}'")
+    rows = parsed.select(*SILVER_COLUMNS, site_key().alias("site_key")).hint("rebalance", groups, "site_key")
+    rows.write.mode("overwrite").format("parquet").option("path", f"{root}/{schema}/{feed}").bucketBy(groups, "site_key").sortBy("site_key").saveAsTable(full)
+    return full
+
+
+def stored_sites(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Each site's group and its number of rows in each table, as read from the stored groups."""
+    group = F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int").alias("group_no")
+    counts = None
+    for column, table in tables.items():
+        found = spark.table(table).select("site_key", *SITE, group).groupBy("site_key", *SITE, "group_no").agg(F.count(F.lit(1)).alias(column))
+        others = {c: F.lit(0).cast("long") for c in tables if c != column}
+        found = found.withColumns(others).select("site_key", *SITE, "group_no", *tables)
+        counts = found if counts is None else counts.unionByName(found)
+    return counts.groupBy("site_key", *SITE, "group_no").agg(*[F.sum(c).alias(c) for c in tables]).drop("site_key")
