@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.llm.common import partitions, read, saved
-from airloom.llm.topk import finite_vectors
+from airloom.llm.topk import finite
 from airloom.operators.components import connected_components
 
 #: Standard deviations of the estimate's error that a pair may be below the threshold.
@@ -83,7 +83,8 @@ def near_vectors(table: DataFrame, threshold: float = 0.9) -> DataFrame:
     nothing. Equal vectors are compared once, and their links are counted for all.
     """
     spark = table.sparkSession
-    usable = finite_vectors(table).where(F.exists("embedding", lambda c: c != 0) & F.col("vec_id").isNotNull())
+    can_link = F.coalesce(finite() & F.exists("embedding", lambda c: c != 0) & F.col("vec_id").isNotNull(), F.lit(False))
+    usable = table.where(can_link)
     same = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
     rows, width = same.count(), same.select(F.max(F.size("embedding"))).first()[0] or 0
     bits, bands = band_plan(rows, threshold)
@@ -131,7 +132,7 @@ def near_vectors(table: DataFrame, threshold: float = 0.9) -> DataFrame:
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     classes = same.join(links, "first", "left").join(groups, F.col("first") == F.col("node"), "left")
     classes = classes.select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("of"))
-    alone = table.join(usable.select("vec_id").distinct(), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), "vec_id")
+    alone = table.where(~can_link).select("vec_id", F.lit(0).cast("long").alias("n_links"), "vec_id")
     grouped = usable.join(classes, "embedding").select("vec_id", "n_links", "of")
     whole = grouped.union(alone).toDF("vec_id", "n_links", "component_id")
     return whole.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

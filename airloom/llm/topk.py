@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.llm.common import read, saved
@@ -86,15 +86,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def finite_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
-    """Rows whose vector is given and holds finite numbers only."""
+def finite(vector: str = "embedding") -> Column:
+    """Whether a vector is given and holds finite numbers only."""
     x = F.col(vector)
-    return table.where(x.isNotNull() & F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))))
+    return x.isNotNull() & F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by inner product in steps of 1/256, of every fiftieth one."""
-    whole = finite_vectors(read(spark, data_dir, "embeddings")).where("vec_id is not null")
+    whole = read(spark, data_dir, "embeddings").where(finite() & F.col("vec_id").isNotNull())
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long"))
     vectors = saved(whole.select(F.col("vec_id").cast("long").alias("vec_id"), steps.alias("components")), "vectors")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"))

@@ -242,7 +242,9 @@ def test_near_vectors_match_brute_force(spark):
     centres = r.standard_normal((12, 32))
     vectors = [c + r.standard_normal(32) * 0.15 for c in centres for _ in range(8)]
     data = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(200, vectors[0].tolist()), (201, None), (202, [0.0] * 32), (203, [float("nan")] * 32)]
-    got = {x.vec_id: x for x in near_vectors.near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    found = near_vectors.near_vectors(spark.createDataFrame([(0, None), (None, vectors[0].tolist()), *data], "vec_id long, embedding array<double>")).collect()
+    assert sorted((x.vec_id is None, x.vec_id or 0) for x in found) == [(False, k) for k in (0, *range(96), 200, 201, 202, 203)] + [(True, 0)]
+    got = {x.vec_id: x for x in found if x.n_links or x.vec_id}
     unit = np.array([np.array(v) / np.linalg.norm(v) for _, v in data[:97]])
     near = (unit @ unit.T >= 0.9).sum(1) - 1
     found = np.array([got[k].n_links for k, _ in data[:97]])
