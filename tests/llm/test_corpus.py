@@ -278,9 +278,26 @@ PAGES = {
     "<head><noscript><p>no</p></noscript><title>x</title></head><p>a": "a",
     "": "",
     "<div>" * 3000 + "deep": "deep",
+    "<p>" * 100_000 + "last": "last",
+    "<ul><li><p>para</ul>": "- para",
+    "<ul><li>a<li></li><li><ul><li>b</ul></ul>": "- a\n-\n-\n  - b",
+    "<table><tr><th rowspan=2>name<th colspan=2>size of it<th>n<tr><td>w<td>h<td>1<tr><td>box<td>10<td>20<td>2</table>":
+        "name  size of it  n\n      w   h       1\nbox   10  20      2",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    f"<table><tr><td>{'w' * 80}<td>a<tr><td>k<td>b</table>": f"{'w' * 80}  a\nk{' ' * 81}b",
+    "<table><tr><td style='visibility:hidden'>no<td>a<tr><td>b<td>c</table>": "   a\nb  c",
+    "<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</div>": "yes",
+    "<div style='display:none'>no <b style='visibility:visible'>no</b></div>": "",
+    "<pre>\na\n" + "<b>" * 12 + "b\n  c": "a\nb\n  c",
 }
 
 
+def test_one_long_cell_does_not_multiply_a_long_table():
+    rows = 20_000
+    text = pages.visible_text(f"<table><tr><td rowspan=0>{'w' * 100_000}<td>a" + "<tr><td>b" * rows + "</table>")
+    assert text.count("b") == rows and len(text) < 4_000_000
+
+
 @pytest.mark.parametrize("html", PAGES, ids=range(len(PAGES)))
 def test_pages_show_what_a_reader_sees(html):
     assert pages.visible_text(html) == PAGES[html]
