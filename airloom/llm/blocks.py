@@ -5,6 +5,10 @@ block of texts instead sends its distinct hashed keys as packed arrays, one for
 range of keys. Whoever holds a range sees every block's keys in it and sends an array
 of answers back. A key that millions of texts share is sent once by each block, so no
 range grows hot. Blocks lie in a bucketed table: answers travel to them, not the texts.
+
+In a large corpus, a message from each block to each range would be too many and too
+small. There, groups of blocks first gather their keys for groups of ranges, and each
+of these bundles goes on as one message to each of its ranges. Answers come back the same way.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from airloom.llm.common import bucketed, partitions, saved
 BLOCK_BYTES = 4 << 20
 #: Text whose keys one range takes, about.
 RANGE_BYTES = 16 << 20
+#: Up to this many ranges get their keys straight from each block.
+DIRECT_RANGES = 1024
 ROW_BITS = 20
 BLOCK_SCHEMA = "block long, doc_ids array<long>, marks array<long>, others array<string>, starts array<long>, stops array<long>, size long, data binary"
 #: JSON options that keep microseconds.
@@ -106,36 +112,74 @@ class Distinct:
         self.counts = np.diff(np.append(np.flatnonzero(new), len(keys)))
 
 
-def ask(blocks: DataFrame, question: Callable, answer: Callable, name: str) -> DataFrame:
+def in_range_order(bundle: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The messages of a bundle by block, the range of each of their keys within the group, and the keys' order by range."""
+    bundle = bundle.sort_values("block", kind="stable")
+    within = np.frombuffer(b"".join(bundle["within"]), np.uint16)
+    return bundle, within, np.argsort(within, kind="stable")
+
+
+def ask(blocks: DataFrame, count: int, question: Callable, answer: Callable, name: str) -> DataFrame:
     """Add the corpus's answers to each block, as column ``name``.
 
-    ``question(block row)`` gives Distinct keys and an array with a value for each.
-    ``answer(keys, values, sender)`` gets all blocks' keys of one range, ordered by the
-    sending block, with its index; it gives an array with an element for each key.
+    ``question(block row)`` gives Distinct keys, dealt to ``count`` ranges, and an array with a value for each.
+    ``answer(keys, values)`` gets all blocks' keys of one range, the keys of one sender
+    after those of another; it gives an array with an element for each key.
     ``answered`` puts a block's answers back in the order of its distinct keys.
     """
+    wide = 1 if count <= DIRECT_RANGES else math.isqrt(count - 1) + 1  # ranges in a group, and about as many blocks
+    bundles = wide * math.ceil(RANGE_BYTES / BLOCK_BYTES)
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 asked, values = question(row)
-                at = np.flatnonzero(np.diff(asked.parts.astype(np.int64), prepend=-1))
-                spans = list(zip(at, [*at[1:], len(asked.parts)]))
+                group, within = np.divmod(asked.parts.astype(np.int64), wide)
+                at = np.flatnonzero(np.diff(group, prepend=-1))
+                spans = list(zip(at, [*at[1:], len(group)]))
                 yield pd.DataFrame({
-                    "block": row.block, "part": asked.parts[at].astype(np.int32), "keys": [asked.keys[a:b].tobytes() for a, b in spans],
-                    "given": [values[a:b].tobytes() for a, b in spans], "kinds": f"{asked.keys.dtype.str} {values.dtype.str}"})
+                    "block": row.block, "part": group[at].astype(np.int32), "keys": [asked.keys[a:b].tobytes() for a, b in spans],
+                    "given": [values[a:b].tobytes() for a, b in spans], "kinds": f"{asked.keys.dtype.str} {values.dtype.str}",
+                    "within": [within[a:b].astype(np.uint16).tobytes() if wide > 1 else b"" for a, b in spans]})
+
+    def forward(bundle: pd.DataFrame) -> pd.DataFrame:
+        bundle, within, order = in_range_order(bundle)
+        keys, given = (np.frombuffer(b"".join(bundle[c]), kind)[order] for c, kind in zip(("keys", "given"), bundle["kinds"].iloc[0].split()))
+        at = np.flatnonzero(np.diff(within[order].astype(np.int64), prepend=-1))
+        spans = list(zip(at, [*at[1:], len(order)]))
+        return pd.DataFrame({
+            "block": bundle["bundle"].iloc[0], "part": bundle["part"].iloc[0] * wide + within[order][at].astype(np.int32),
+            "keys": [keys[a:b].tobytes() for a, b in spans], "given": [given[a:b].tobytes() for a, b in spans], "kinds": bundle["kinds"].iloc[0]})
 
     def reply(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("block", kind="stable")
         key_kind, value_kind = part["kinds"].iloc[0].split()
         keys = np.frombuffer(b"".join(part["keys"]), key_kind)
         lengths = part["keys"].map(len).to_numpy() // keys.itemsize
-        found = answer(keys, np.frombuffer(b"".join(part["given"]), value_kind), np.repeat(np.arange(len(part)), lengths))
+        found = answer(keys, np.frombuffer(b"".join(part["given"]), value_kind))
         ends = np.cumsum(lengths)
         return pd.DataFrame({"block": part["block"], "part": part["part"], "reply": [found[e - n : e].tobytes() for e, n in zip(ends, lengths)]})
 
-    sent = blocks.mapInPandas(send, "block long, part int, keys binary, given binary, kinds string")
-    replies = saved(sent.groupBy("part").applyInPandas(reply, "block long, part int, reply binary"), "answers")
+    def bring_back(bundle: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        bundle, within, order = in_range_order(bundle)
+        data = b"".join(replies.sort_values("part")["reply"])
+        kind = f"V{len(data) // len(within)}"
+        found = np.empty(len(within), kind)
+        found[order] = np.frombuffer(data, kind)
+        lengths = bundle["within"].map(len).to_numpy() // within.itemsize
+        ends = np.cumsum(lengths)
+        return pd.DataFrame({"block": bundle["block"], "part": bundle["part"], "reply": [found[e - n : e].tobytes() for e, n in zip(ends, lengths)]})
+
+    message, replied = "block long, part int, keys binary, given binary, kinds string", "block long, part int, reply binary"
+    sent = blocks.mapInPandas(send, f"{message}, within binary")
+    if wide > 1:
+        sent = saved(sent.withColumn("bundle", F.pmod(F.xxhash64("block"), F.lit(bundles))), "questions")
+        forwarded = sent.groupBy("bundle", "part").applyInPandas(forward, message)
+        replies = saved(forwarded.groupBy("part").applyInPandas(reply, replied), "range_answers")
+        returned = replies.groupBy(F.col("block").alias("bundle"), F.floor(F.col("part") / wide).cast("int").alias("of"))
+        replies = saved(sent.select("bundle", "part", "block", "within").groupBy("bundle", "part").cogroup(returned).applyInPandas(bring_back, replied), "answers")
+    else:
+        replies = saved(sent.drop("within").groupBy("part").applyInPandas(reply, replied), "answers")
     gathered = replies.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "reply"))).alias(name))
     return blocks.join(gathered, "block", "left")
 

@@ -162,7 +162,7 @@ class Tokens:
         return self.words.data[at], lengths
 
 
-def corpus_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> np.ndarray:
+def corpus_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each key occurs in training texts; the first sender's answer is marked, so that sums take each key once."""
     _, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
     total = np.zeros(len(first), np.uint64)
@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary: str, passes: int
         tokens = Tokens(row, count)
         return tokens.distinct, tokens.training_counts
 
-    known = ask(blocks, question, corpus_counts, "answers")
+    known = ask(blocks, count, question, corpus_counts, "answers")
 
     def training_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each distinct token of the training texts once in the whole corpus, in the first block that has it."""

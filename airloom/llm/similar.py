@@ -48,7 +48,7 @@ def shingle_sets(row) -> list[np.ndarray]:
     return sets
 
 
-def spread_counts(keys: np.ndarray, counts: np.ndarray, sender: np.ndarray) -> np.ndarray:
+def spread_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """In how many documents each key occurs, up to MOST_SEEN."""
     _, inverse = np.unique(keys, return_inverse=True)
     return np.minimum(np.bincount(inverse, weights=counts)[inverse], MOST_SEEN).astype(np.uint8)
@@ -91,7 +91,7 @@ def shingle_rows(blocks: DataFrame, percent: int) -> DataFrame:
                 yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64", "alone": "Int64", "typical": "Float64"})
 
     schema = "row long, doc_id long, n_shingles long, signature string, tokens array<long>, prefix array<long>, alone long, typical double"
-    return saved(ask(blocks, question, spread_counts, "answers").mapInPandas(rows, schema), "shingles")
+    return saved(ask(blocks, count, question, spread_counts, "answers").mapInPandas(rows, schema), "shingles")
 
 
 def distinct_texts(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -88,13 +88,13 @@ def neighbours_equal(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     return same
 
 
-def compare_samples(keys: np.ndarray, given: np.ndarray, sender: np.ndarray) -> np.ndarray:
+def compare_samples(keys: np.ndarray, given: np.ndarray) -> np.ndarray:
     """For each key: is its short prefix repeated, its long one, and is this the first sender of it?
 
     ``given`` names the short prefix; its lowest bit tells whether the sender has the key several times.
     """
     several, shorts, out = given & np.uint32(1) > 0, given >> np.uint32(1), np.empty(len(keys), np.uint8)
-    order = np.argsort(keys, kind="stable")  # senders are in order already
+    order = np.argsort(keys, kind="stable")  # the first sender comes first
     same = neighbours_equal(keys, order)
     out[order] = (same[1:] | same[:-1] | several[order]) * PROVEN + ~same[:-1] * FIRST
     order = np.argsort(shorts)
@@ -103,7 +103,7 @@ def compare_samples(keys: np.ndarray, given: np.ndarray, sender: np.ndarray) ->
     return out
 
 
-def compare_whole(keys: np.ndarray, several: np.ndarray, sender: np.ndarray) -> np.ndarray:
+def compare_whole(keys: np.ndarray, several: np.ndarray) -> np.ndarray:
     """Is each key repeated, by its sender or by a neighbour in sorted order?"""
     order = np.argsort(keys)
     same, out = neighbours_equal(keys, order), np.empty(len(keys), bool)
@@ -172,7 +172,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = False) -> DataFrame:
                 out = pd.DataFrame(found, columns=["doc_id", *(["text", "other"] if keep_text else ["n_bytes", "n_removed", "n_spans", "kept_sha256"])])
                 yield out.astype({"doc_id": "Int64"})
 
-    compared = ask(ask(blocks, ask_samples, compare_samples, "sample_answers"), ask_whole, compare_whole, "whole_answers")
+    compared = ask(ask(blocks, count, ask_samples, compare_samples, "sample_answers"), count, ask_whole, compare_whole, "whole_answers")
     if not keep_text:
         return compared.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return restored(compared.mapInPandas(cut, "doc_id long, text string, other string"), docs, others)
