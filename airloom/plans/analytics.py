@@ -310,21 +310,20 @@ def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def spikes(cur: DataFrame, factor: float = 10.0) -> DataFrame:
     """Readings whose distance above the monitor-month median exceeds ``factor`` median absolute deviations.
 
-    Medians are the lower middle value (an exact discrete percentile); a
-    monitor-month holds at most 744 hourly values.
+    Medians are the lower middle value. A monitor-month's few hundred hourly
+    values meet in one row, so the readings are shuffled once.
     """
     h = reading_hour("date_gmt", "time_gmt")
-    v = _valid(cur).where(h.isNotNull()).select(*MONITOR, h.alias("hour"), F.trunc("date_gmt", "month").alias("month"),
+    v = _valid(cur).where(h.isNotNull()).select(*MONITOR, F.trunc("date_gmt", "month").alias("month"), h.alias("hour"),
                                                  F.col("sample_measurement").alias("value"))
-    key = MONITOR + ["month"]
-    med = v.groupBy(*key).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("m"))
-    with_m = v.join(med, key)
-    dev = with_m.withColumn("dev", F.abs(F.col("value").cast("double") - F.col("m").cast("double")))
-    mad = dev.groupBy(*key).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dev)").alias("d"))
-    scored = dev.join(mad, key).withColumn("score", (F.col("value").cast("double") - F.col("m").cast("double")) / F.col("d"))
-    return scored.where((F.col("d") > 0) & (F.col("score") > factor)).select(
-        *MONITOR, "hour", "value", F.col("m").cast("float").alias("month_median"),
-        F.col("d").alias("month_mad"), "score")
+    months = v.groupBy(*MONITOR, "month").agg(F.collect_list(F.struct("value", "hour")).alias("hours"))
+    middle = lambda values: F.element_at(F.array_sort(values), F.ceil(F.size("hours") / 2).cast("int"))
+    months = months.withColumn("month_median", middle(F.col("hours.value")))
+    above = lambda value: value.cast("double") - F.col("month_median").cast("double")
+    months = months.withColumn("month_mad", middle(F.transform("hours.value", lambda x: F.abs(above(x))))).where("month_mad > 0")
+    high = F.filter("hours", lambda x: above(x["value"]) / F.col("month_mad") > factor)
+    return months.select(*MONITOR, "month_median", "month_mad", F.inline(high)).select(
+        *MONITOR, "hour", "value", "month_median", "month_mad", (above(F.col("value")) / F.col("month_mad")).alias("score"))
 
 
 def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:

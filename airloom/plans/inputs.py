@@ -45,8 +45,8 @@ def stored_current_readings(spark: SparkSession, data_dir: str, rebuild: bool =
     if rebuild or key not in _CURRENT:
         path = fresh_folder(spark, "current-readings")
         current = latest_versions(parsed_readings(spark, data_dir)).withColumn("extracted_year", F.year("date_gmt"))
-        current.select(*CURRENT_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(
-            "feed", "extracted_year").parquet(path)
+        current.select(*CURRENT_SCHEMA.fieldNames()).hint("rebalance", "feed", "extracted_year").write.mode(
+            "overwrite").partitionBy("feed", "extracted_year").parquet(path)
         _CURRENT[key] = path
     return spark.read.schema(CURRENT_SCHEMA).parquet(_CURRENT[key]).select(*CURRENT_COLUMNS)
 

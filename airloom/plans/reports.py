@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from airloom.functions.geo import great_circle_km
 from airloom.functions.parsing import parse_date, valid_hhmm
 from airloom.functions.time import combine_datetime, minute_index, reading_hour
-from airloom.operators.conform import conform_readings, yearly_modal_pairs
-from airloom.operators.joins import bounded_broadcast
+from airloom.operators.conform import coordinate_votes, modal_pairs, round_coordinates, yearly_modal_pairs
+from airloom.operators.joins import bounded_broadcast, null_safe_join
 from airloom.plans.inputs import (
     CONFORMED_READINGS_SQL, CURRENT_READINGS_SQL, PARSED_READINGS_SQL, current_readings, monitor_sites,
     parameter_codes, parsed_readings,
@@ -171,7 +171,6 @@ def inactive_registered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- coordinates -----------------------------------------------------------------------------
 def coordinate_votes_report(parsed: DataFrame, digits: int = 5) -> DataFrame:
     """Rounded coordinate pairs per site and year with counts, vote rank and tie flag."""
-    from airloom.operators.conform import coordinate_votes, round_coordinates
     df = round_coordinates(parsed.where(F.col("state_code").isNotNull() & F.col("extracted_year").isNotNull()), digits)
     group = ["extracted_year"] + SITE
     votes = coordinate_votes(df, group)
@@ -188,14 +187,15 @@ def site_coordinate_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_coverage(parsed: DataFrame) -> DataFrame:
-    """Readings and distinct sites per one-degree cell and year, from conformed readings of every year."""
-    conformed = conform_readings(parsed.where(F.col("extracted_year").isNotNull()))
-    placed = conformed.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                             & (F.col("latitude") != 0) & (F.col("longitude") != 0))
-    cells = placed.select(F.floor("latitude").cast("int").alias("cell_lat"),
-                          F.floor("longitude").cast("int").alias("cell_lon"), "extracted_year", *SITE)
-    per_site = cells.groupBy("cell_lat", "cell_lon", "extracted_year", *SITE).agg(F.count(F.lit(1)).alias("n"))
-    return per_site.groupBy("cell_lat", "cell_lon", "extracted_year").agg(
+    """Readings and distinct sites per one-degree cell and year; all of a site's readings of a year lie at its modal coordinates.
+
+    The readings are only counted, per site, year and coordinate pair; everything else works on those counts.
+    """
+    group = ["extracted_year", *SITE]
+    votes = coordinate_votes(round_coordinates(parsed.where(F.col("state_code").isNotNull() & F.col("extracted_year").isNotNull())), group)
+    placed = null_safe_join(modal_pairs(votes, group), votes.groupBy(*group).agg(F.sum("readings").alias("n")), group, "inner")
+    placed = placed.where((F.col("latitude") != 0) & (F.col("longitude") != 0))
+    return placed.groupBy(F.floor("latitude").cast("int").alias("cell_lat"), F.floor("longitude").cast("int").alias("cell_lon"), "extracted_year").agg(
         F.count(F.lit(1)).alias("sites"), F.sum("n").cast("long").alias("readings"))
 
 

@@ -10,13 +10,13 @@ readers take the newest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airloom.functions.parsing import batch_year
 from airloom.functions.time import hour_index, reading_hour
 from airloom.operators.versions import version_order
 from airloom.plans.analytics import EXCEEDANCE_THRESHOLDS, threshold_column
+from airloom.plans.ingest import late_arrivals, rows_per_folder
 from airloom.plans.inputs import CURRENT_READINGS_SQL, PARSED_READINGS_SQL
 from airloom.schemas import FEED_TABLES, FEEDS, MONITOR, RAW_COLUMNS, RAW_SCHEMA, READING_KEY, SITE
 from airloom.session import fresh_folder
@@ -95,10 +95,19 @@ def _raw_union(spark: SparkSession, sources: dict[str, tuple[str, str]], max_fil
     return frames[0].unionByName(frames[1]) if len(frames) > 1 else frames[0]
 
 
+def row_name() -> Column:
+    """128 bits that stand for a raw row's feed and all its fields; a null differs from an empty text."""
+    fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in RAW_COLUMNS + ["feed"]]
+    return F.unhex(F.md5(F.concat(*fields).cast("binary")))
+
+
 def dedup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], out: str, checkpoint: str,
                  max_files: int | None = None) -> None:
-    """Drop exact repeats (all 25 fields and the feed) as rows stream in; first copies go to ``out``."""
-    rows = _raw_union(spark, sources, max_files).dropDuplicates(RAW_COLUMNS + ["feed"])
+    """Drop exact repeats (all 25 fields and the feed) as rows stream in; first copies go to ``out``.
+
+    The state holds 16 bytes for each distinct row, not its fields.
+    """
+    rows = _raw_union(spark, sources, max_files).withColumn("_name", row_name()).dropDuplicates(["_name"]).drop("_name")
     q = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out))
     _run(q)
@@ -200,39 +209,19 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_keys_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None) -> None:
     """Rows per reading key, GMT year and delivery folder, kept current as rows stream in."""
-    rows = _parsed_union(spark, sources, max_files).where(F.col("extracted_year").isNotNull()).withColumn(
-        "batch", batch_year())
-    counts = rows.groupBy(*READING_KEY, "extracted_year", "batch").agg(F.count(F.lit(1)).alias("n"))
-    keys = READING_KEY + ["extracted_year", "batch"]
+    counts = rows_per_folder(_parsed_union(spark, sources, max_files))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 
 
-def late_report_from_keys(key_batches: DataFrame) -> DataFrame:
-    """Late-arrival counts from per-key, per-folder row counts (same rules as the batch report)."""
-    late = F.col("batch") > F.col("extracted_year")
-    late_rows = key_batches.where(late).groupBy("feed", "extracted_year", "batch").agg(
-        F.sum("n").cast("long").alias("late_rows"))
-    per_key = key_batches.groupBy(*READING_KEY, "extracted_year").agg(
-        F.max(F.when(~late | F.col("batch").isNull(), 1).otherwise(0)).alias("early"),
-        F.collect_set(F.when(late, F.col("batch"))).alias("late_batches"))
-    k = per_key.where(F.size("late_batches") > 0).select("feed", "extracted_year", F.explode("late_batches").alias("batch"),
-                                                         "early")
-    kc = k.groupBy("feed", "extracted_year", "batch").agg(
-        F.count_if(F.col("early") == 0).alias("new_keys"), F.count_if(F.col("early") == 1).alias("corrected_keys"))
-    return late_rows.join(kc, ["feed", "extracted_year", "batch"], "left").select(
-        "feed", "extracted_year", "batch", "late_rows", F.coalesce("new_keys", F.lit(0)).cast("long").alias("new_keys"),
-        F.coalesce("corrected_keys", F.lit(0)).cast("long").alias("corrected_keys"))
-
-
 def stream_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arrival counts per feed, year and folder over everything that streamed in."""
     root = fresh_folder(spark, "stream-late")
     late_keys_stream(spark, feed_sources(data_dir), root)
     keys = READING_KEY + ["extracted_year", "batch"]
-    return late_report_from_keys(read_current(spark, f"{root}/table", keys))
+    return late_arrivals(read_current(spark, f"{root}/table", keys))
 
 
 # -- reference SQL (DuckDB): what each stream's final result holds --------------------------
