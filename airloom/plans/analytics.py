@@ -317,10 +317,11 @@ def spikes(cur: DataFrame, factor: float = 10.0) -> DataFrame:
     v = _valid(cur).where(h.isNotNull()).select(*MONITOR, F.trunc("date_gmt", "month").alias("month"), h.alias("hour"),
                                                  F.col("sample_measurement").alias("value"))
     months = v.groupBy(*MONITOR, "month").agg(F.collect_list(F.struct("value", "hour")).alias("hours"))
-    middle = lambda values: F.element_at(F.array_sort(values), F.ceil(F.size("hours") / 2).cast("int"))
-    months = months.withColumn("month_median", middle(F.col("hours.value")))
+    # exploded, so that a month's medians are worked out once and not for each of its readings
+    middle = lambda values: F.explode(F.array(F.element_at(F.array_sort(values), F.ceil(F.size("hours") / 2).cast("int"))))
+    months = months.select("*", middle(F.col("hours.value")).alias("month_median"))
     above = lambda value: value.cast("double") - F.col("month_median").cast("double")
-    months = months.withColumn("month_mad", middle(F.transform("hours.value", lambda x: F.abs(above(x))))).where("month_mad > 0")
+    months = months.select("*", middle(F.transform("hours.value", lambda x: F.abs(above(x)))).alias("month_mad")).where("month_mad > 0")
     high = F.filter("hours", lambda x: above(x["value"]) / F.col("month_mad") > factor)
     return months.select(*MONITOR, "month_median", "month_mad", F.inline(high)).select(
         *MONITOR, "hour", "value", "month_median", "month_mad", (above(F.col("value")) / F.col("month_mad")).alias("score"))
