@@ -24,27 +24,39 @@ FIRST_DEPTH = 8
 
 def block_top_k(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, falling: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The k best (score, id) of one block for one query. ``falling`` lists rows by falling component, one column a dimension."""
-    n, used = len(ids), np.flatnonzero(query)
-    lists = np.where(query[used] > 0, falling[:, used], falling[::-1, used])
+    n, up, down = len(ids), np.flatnonzero(query > 0), np.flatnonzero(query < 0)
     seen = ids == query_id
-    rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    start, stop = 0, min(n, FIRST_DEPTH) if len(used) else 0
+    rows, scores = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
+    start, stop = 0, min(n, FIRST_DEPTH) if len(up) + len(down) else 0
     while start < stop:
-        fresh = np.unique(lists[start:stop])
-        fresh = fresh[~seen[fresh]]
-        seen[fresh] = True
+        met = np.zeros(n, bool)
+        met[falling[start:stop, up]] = True
+        met[falling[n - stop:n - start, down]] = True
+        fresh = np.flatnonzero(met & ~seen)
+        seen |= met
         rows, scores = np.append(rows, fresh), np.append(scores, vectors[fresh] @ query)
+        if len(rows) > k:  # all that tie with the kth stay for the sort
+            high = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[high], scores[high]
         best = np.lexsort((ids[rows], -scores))[:k]
         rows, scores = rows[best], scores[best]
-        bound = int((vectors[lists[stop - 1], used] * query[used]).sum())
+        if seen.all():
+            break
+        bound = vectors[falling[stop - 1, up], up] @ query[up] + vectors[falling[n - stop, down], down] @ query[down]
         if len(rows) == k and scores[-1] > bound:  # at equality an unseen vector could still win the tie
             break
         start, stop = stop, min(n, 2 * stop)
-    if not len(used):  # every score is 0
+    if not len(up) + len(down):  # every score is 0
         rows = np.flatnonzero(~seen)
         rows = rows[np.argsort(ids[rows], kind="stable")[:k]]
         scores = np.zeros(len(rows), np.int64)
-    return list(zip(scores.tolist(), ids[rows].tolist()))
+    return list(zip(scores.astype(np.int64).tolist(), ids[rows].tolist()))
+
+
+def exact_type(*matrices: np.ndarray) -> type:
+    """Doubles, whose products are far faster, where they hold every inner product of the rows exactly; else integers."""
+    most = [int(np.abs(m).max(initial=0)) for m in matrices]
+    return np.float64 if matrices[0].shape[1] * max(most) ** 2 < 2 ** 53 else np.int64
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -74,8 +86,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         if len(data) and len(asked):
             ids, matrix = data["vec_id"].to_numpy(np.int64), np.stack(data["components"].to_numpy()).astype(np.int64)
             falling = np.argsort(-matrix, axis=0, kind="stable")
-            for query_id, name, query in zip(asked["vec_id"], asked["name"], asked["components"]):
-                best = block_top_k(ids, matrix, query_id, np.asarray(query, np.int64), falling, k)
+            wanted = np.stack(asked["components"].to_numpy()).astype(np.int64)
+            exact = exact_type(matrix, wanted)
+            matrix, wanted = matrix.astype(exact), wanted.astype(exact)
+            for query_id, name, query in zip(asked["vec_id"], asked["name"], wanted):
+                best = block_top_k(ids, matrix, query_id, query, falling, k)
                 found += [(query_id, name, vec_id, score) for score, vec_id in best]
         return pd.DataFrame(found, columns=["query_id", "name", "vec_id", "score"]).astype("int64")
 

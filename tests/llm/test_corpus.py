@@ -227,6 +227,21 @@ def test_top_k_matches_brute_force(spark):
         assert [(-x.score, x.vec_id) for x in sorted(found, key=lambda x: x.rank) if x.query_id == q] == scores
 
 
+def test_top_k_walk_ends_when_every_vector_is_met():
+    vectors = np.repeat(np.eye(8, dtype=np.int64) * 100, 8, axis=0) + np.arange(64)[:, None] % 8
+    falling = np.argsort(-vectors, axis=0, kind="stable")
+    falling[8:] = 1000  # no such row: the first eight of each list hold all 64
+    best = topk.block_top_k(np.arange(64), vectors, 7, np.ones(8, np.int64), falling, 5)
+    assert best == [(156, 15), (156, 23), (156, 31), (156, 39), (156, 47)]
+
+
+def test_top_k_is_exact_for_large_components(spark):
+    rows = [(i, [2 ** 27 + i % 3, 2 ** 27 - i]) for i in range(1, 40)]
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id long, components array<long>"), spark.createDataFrame(rows[:1], "vec_id long, components array<long>"), 3)
+    expected = sorted((-sum(a * b for a, b in zip(rows[0][1], c)), i) for i, c in rows[1:])[:3]
+    assert [(-r.score, r.vec_id) for r in found.orderBy("rank").collect()] == expected
+
+
 def test_top_k_of_repeated_rows(spark):
     r = np.random.default_rng(2)
     data = [(k, r.integers(-9, 10, 6).tolist()) for k in range(60)]
