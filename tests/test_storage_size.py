@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
+from airloom.session import open_folders
 from airloom.sources.feeds import spread_input
 from airloom.sources.silver import read_silver
 from airloom.sources.warehouse import Warehouse
@@ -49,3 +50,13 @@ def test_scans_for_half_the_slots_are_not_dealt_anew(spark):
     slots = spark.sparkContext.defaultParallelism
     assert spread_input(spark.range(0, 100, 1, slots - 1)).rdd.getNumPartitions() == slots - 1
     assert spread_input(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == slots
+
+
+def test_partitioned_writes_do_not_sort_rows(spark, tmp_path):
+    spark.sql(f"CREATE TABLE open_folders_test (id LONG, year INT) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/table'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO open_folders_test SELECT id, CAST(id % 3 AS INT) FROM range(9)").first()[0]
+    assert "Sort " in plan()
+    with open_folders(spark):
+        assert "Sort " not in plan()
+    assert "Sort " in plan()
+    spark.sql("DROP TABLE open_folders_test")
