@@ -60,3 +60,16 @@ def test_partitioned_writes_do_not_sort_rows(spark, tmp_path):
         assert "Sort " not in plan()
     assert "Sort " in plan()
     spark.sql("DROP TABLE open_folders_test")
+
+
+def test_silver_of_many_years_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        reads.add(1)
+        yield from batches
+
+    raw = hourly(spark, 30_000)
+    raw = raw.mapInPandas(count, raw.schema).withColumn("feed", F.lit("gases"))
+    build_silver(spark, "", f"{tmp_path}/silver", raw=raw)
+    assert reads.value <= 2  # once for each feed
