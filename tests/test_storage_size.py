@@ -7,6 +7,7 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from airloom.functions.keys import fact_key
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
 from airloom.session import open_folders
@@ -73,3 +74,18 @@ def test_silver_of_many_years_is_read_once(spark, tmp_path):
     raw = raw.mapInPandas(count, raw.schema).withColumn("feed", F.lit("gases"))
     build_silver(spark, "", f"{tmp_path}/silver", raw=raw)
     assert reads.value <= 2  # once for each feed
+
+
+def columns_below(pattern):
+    return {c for path in glob.glob(pattern, recursive=True) for c in pq.ParquetFile(path).schema_arrow.names}
+
+
+def test_facts_are_stored_without_their_hash(spark, tmp_path):
+    silver = build_silver(spark, "", f"{tmp_path}/silver", raw=hourly(spark, 50).withColumn("feed", F.lit("gases")))
+    wh = Warehouse(spark, f"{tmp_path}/warehouse").create_star_tables()
+    for _ in range(2):
+        load_year(spark, silver, wh, 2020)
+    stored = columns_below(f"{tmp_path}/warehouse/fact_aqs/**/*.parquet")
+    assert "date_surr_key" in stored and "fact_surr_key" not in stored
+    assert wh.fact().count() == 49
+    assert wh.fact_with_parts().where(F.col("fact_surr_key") == fact_key()).count() == 49
