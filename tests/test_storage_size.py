@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from airloom.functions.keys import fact_key
+from airloom.plans.stored_marts import refresh_marts, stored_metrics
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
 from airloom.session import open_folders
@@ -89,3 +90,14 @@ def test_facts_are_stored_without_their_hash(spark, tmp_path):
     assert "date_surr_key" in stored and "fact_surr_key" not in stored
     assert wh.fact().count() == 49
     assert wh.fact_with_parts().where(F.col("fact_surr_key") == fact_key()).count() == 49
+
+
+def test_metrics_are_stored_without_hashes(spark, tmp_path):
+    silver = build_silver(spark, "", f"{tmp_path}/silver", raw=hourly(spark, 50).withColumn("feed", F.lit("gases")))
+    wh = Warehouse(spark, f"{tmp_path}/warehouse").create_star_tables()
+    load_year(spark, silver, wh, 2020)
+    refresh_marts(wh)
+    stored = columns_below(f"{tmp_path}/warehouse/parted_metrics/**/*.parquet")
+    assert "parameter_name" in stored and "fact_surr_key" not in stored
+    keys = lambda rows: sorted(r[0] for r in rows.select("fact_surr_key").collect())
+    assert keys(stored_metrics(wh)) == keys(wh.fact())
