@@ -12,6 +12,7 @@ from airloom.plans.stored_marts import refresh_marts, stored_metrics
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
 from airloom.session import open_folders
+from airloom.sources.catalog import publish_table
 from airloom.sources.feeds import spread_input
 from airloom.sources.silver import read_silver
 from airloom.sources.warehouse import Warehouse
@@ -101,3 +102,12 @@ def test_metrics_are_stored_without_hashes(spark, tmp_path):
     assert "parameter_name" in stored and "fact_surr_key" not in stored
     keys = lambda rows: sorted(r[0] for r in rows.select("fact_surr_key").collect())
     assert keys(stored_metrics(wh)) == keys(wh.fact())
+
+
+def test_rows_in_order_are_published_where_they_are_read(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 3).select("id", (F.col("id") / 20).cast("int").alias("year"))
+    for _ in range(2):
+        publish_table(rows, "in_order_test", "numbers", str(tmp_path), ["year"], in_order=True)
+        files = glob.glob(f"{tmp_path}/in_order_test/numbers/year=*/*.parquet")
+        assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [20, 20, 20]
+        assert spark.table("in_order_test.numbers").where("year = 1").agg(F.sum("id")).first()[0] == sum(range(20, 40))
