@@ -5,13 +5,15 @@ from __future__ import annotations
 import glob
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from airloom.functions.keys import fact_key
+from airloom.plans import warehouse_jobs
 from airloom.plans.stored_marts import refresh_marts, stored_metrics
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
-from airloom.session import open_folders
+from airloom.session import open_folders, shared_root
 from airloom.sources.catalog import publish_table
 from airloom.sources.feeds import spread_input
 from airloom.sources.silver import read_silver
@@ -111,3 +113,17 @@ def test_rows_in_order_are_published_where_they_are_read(spark, tmp_path):
         files = glob.glob(f"{tmp_path}/in_order_test/numbers/year=*/*.parquet")
         assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [20, 20, 20]
         assert spark.table("in_order_test.numbers").where("year = 1").agg(F.sum("id")).first()[0] == sum(range(20, 40))
+
+
+#: Jobs that load or refresh a warehouse in ways of their own.
+JOBS = [
+    warehouse_jobs.resume_backfill_after_stop,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_jobs_store_no_hashes_of_facts(spark, small_dir, job):
+    assert job(spark, small_dir).count() > 0
+    work = f"{shared_root(spark)}/airloom-work"
+    stored = columns_below(f"{work}/warehouse-*/fact_aqs/**/*.parquet") | columns_below(f"{work}/warehouse-*/parted_metrics/**/*.parquet")
+    assert "date_surr_key" in stored and "fact_surr_key" not in stored
