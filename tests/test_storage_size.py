@@ -118,6 +118,7 @@ def test_rows_in_order_are_published_where_they_are_read(spark, tmp_path):
 #: Jobs that load or refresh a warehouse in ways of their own.
 JOBS = [
     warehouse_jobs.resume_backfill_after_stop,
+    warehouse_jobs.refresh_years_after_late_batch,
 ]
 
 
