@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom.functions.keys import fact_key
-from airloom.plans import warehouse_jobs
+from airloom.plans import stored_marts, warehouse_jobs
 from airloom.plans.stored_marts import refresh_marts, stored_metrics
 from airloom.plans.warehouse_jobs import build_silver, load_year
 from airloom.schemas import RAW_COLUMNS
@@ -119,6 +119,7 @@ def test_rows_in_order_are_published_where_they_are_read(spark, tmp_path):
 JOBS = [
     warehouse_jobs.resume_backfill_after_stop,
     warehouse_jobs.refresh_years_after_late_batch,
+    stored_marts.reconcile_layers,
 ]
 
 
