@@ -120,6 +120,7 @@ JOBS = [
     warehouse_jobs.resume_backfill_after_stop,
     warehouse_jobs.refresh_years_after_late_batch,
     stored_marts.reconcile_layers,
+    stored_marts.update_distribution_summaries,
 ]
 
 
