@@ -10,13 +10,17 @@ readers take the newest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from airloom.functions.parsing import batch_year, parse_date
 from airloom.functions.time import hour_index, reading_hour
+from airloom.operators.joins import BROADCAST_MAX_ROWS
 from airloom.operators.versions import version_order
 from airloom.plans.analytics import EXCEEDANCE_THRESHOLDS, threshold_column
-from airloom.plans.ingest import late_arrivals, rows_per_folder
+from airloom.plans.ingest import READING_DAY, late_arrivals, rows_per_folder
 from airloom.plans.inputs import CURRENT_READINGS_SQL, PARSED_READINGS_SQL
 from airloom.schemas import FEED_TABLES, FEEDS, MONITOR, RAW_COLUMNS, RAW_SCHEMA, READING_KEY, SITE
 from airloom.session import fresh_folder
@@ -208,7 +212,7 @@ def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_keys_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root: str, max_files: int | None = None) -> None:
-    """Rows per reading key, GMT year and delivery folder, kept current as rows stream in."""
+    """Rows and hours per monitor's day and delivery folder, kept current as rows stream in."""
     counts = rows_per_folder(_parsed_union(spark, sources, max_files))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
@@ -220,7 +224,7 @@ def stream_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arrival counts per feed, year and folder over everything that streamed in."""
     root = fresh_folder(spark, "stream-late")
     late_keys_stream(spark, feed_sources(data_dir), root)
-    keys = READING_KEY + ["extracted_year", "batch"]
+    keys = READING_DAY + ["extracted_year", "batch"]
     return late_arrivals(read_current(spark, f"{root}/table", keys))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from airloom.plans.ingest import late_arrivals
 from airloom.schemas import RAW_COLUMNS
-from airloom.streaming.jobs import alerts_stream, daily_counts_stream, read_current
+from airloom.streaming.jobs import alerts_stream, daily_counts_stream, dedup_stream, late_keys_stream, read_current
 
 BASE = dict(
     state_code="01", county_code="073", site_num="0023", parameter_code="40120", poc="1", latitude="33.5",
@@ -58,3 +60,14 @@ def test_daily_counts_take_late_rows_once(spark):
     got = {(str(r.date_gmt), r.readings) for r in read_current(
         spark, f"{root}/table", ["state_code", "county_code", "site_num", "date_gmt"]).collect()}
     assert got == {("2021-01-01", 3), ("2021-01-02", 1)}
+def test_late_readings_are_kept_by_day(spark):
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="late-")
+    late = {"source_file": "2022/gases/f.csv"}
+    drop_file(spark, src, "a", rows(*[{"time_gmt": f"{h:02d}:00"} for h in range(20)], *[{"time_gmt": f"{h:02d}:00", **late} for h in range(18, 24)],
+                                    {"time_gmt": "23:00", **late}, {"time_gmt": "23:30", **late}, {"time_gmt": None, **late}))
+    late_keys_stream(spark, {"gases": (src, "*.parquet")}, root)
+    log = spark.read.parquet(f"{root}/table").drop("_epoch")
+    assert log.count() == 3  # the day in each of two folders, and 23:30
+    assert [tuple(r) for r in late_arrivals(log).collect()] == [("gases", 2021, 2022, 9, 6, 2)]
+
+
