@@ -55,9 +55,7 @@ def append_updates(batch: DataFrame, root: str, epoch: int) -> None:
     changed in the batch, so its cost follows the batch, not the table. A
     replayed batch overwrites its own partition and is applied once.
     """
-    (batch.withColumn("_epoch", F.lit(int(epoch)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_epoch").parquet(root))
+    batch.write.mode("overwrite").parquet(f"{root}/_epoch={int(epoch)}")  # named as a partition: its rows need no sort
 
 
 def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
@@ -99,22 +97,38 @@ def _raw_union(spark: SparkSession, sources: dict[str, tuple[str, str]], max_fil
     return frames[0].unionByName(frames[1]) if len(frames) > 1 else frames[0]
 
 
-def row_name() -> Column:
-    """128 bits that stand for a raw row's feed and all its fields; a null differs from an empty text."""
-    fields = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in RAW_COLUMNS + ["feed"]]
-    return F.unhex(F.md5(F.concat(*fields).cast("binary")))
+def distinct_rows(rows: DataFrame, max_repeated: int = 8 * BROADCAST_MAX_ROWS) -> DataFrame:
+    """Each distinct row once. Only rows whose 64-bit hash repeats are moved and compared, unless there are more than ``max_repeated`` such hashes."""
+    name = F.xxhash64(*rows.columns)
+    repeated = rows.groupBy(name.alias("_name")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_name").persist(StorageLevel.MEMORY_AND_DISK)
+    if repeated.count() > max_repeated:
+        repeated.unpersist()
+        return rows.distinct()
+    named, repeated = rows.withColumn("_name", name), F.broadcast(repeated)
+    several = named.join(repeated, "_name", "left_semi").drop("_name").distinct()
+    return named.join(repeated, "_name", "left_anti").drop("_name").unionByName(several)
 
 
 def dedup_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], out: str, checkpoint: str,
                  max_files: int | None = None) -> None:
     """Drop exact repeats (all 25 fields and the feed) as rows stream in; first copies go to ``out``.
 
-    The state holds 16 bytes for each distinct row, not its fields.
+    What was written is the only memory of it: a micro-batch drops its own
+    repeats, then the rows that earlier batches wrote from the same source files.
     """
-    rows = _raw_union(spark, sources, max_files).withColumn("_name", row_name()).dropDuplicates(["_name"]).drop("_name")
-    q = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out))
-    _run(q)
+    columns = RAW_COLUMNS + ["feed"]
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        rows = distinct_rows(batch.select(*columns))
+        if epoch > 0:
+            stored = spark.read.schema(T.StructType(RAW_SCHEMA.fields + [T.StructField("feed", T.StringType()), T.StructField("_epoch", T.LongType())])).parquet(out)
+            files = F.broadcast(batch.select(F.col("source_file").alias("_file")).distinct())
+            stored = stored.where(F.col("_epoch") < epoch).join(files, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi").select(*[F.col(c).alias(f"_{c}") for c in columns])
+            rows = rows.join(stored, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left_anti")
+        append_updates(rows, out, epoch)
+
+    _run(_raw_union(spark, sources, max_files).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:

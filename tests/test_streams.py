@@ -71,3 +71,16 @@ def test_late_readings_are_kept_by_day(spark):
     assert [tuple(r) for r in late_arrivals(log).collect()] == [("gases", 2021, 2022, 9, 6, 2)]
 
 
+def test_repeats_dropped_across_batches_without_state(spark):
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dedup-")
+    sources = {"gases": (src, "*.parquet")}
+    drop_file(spark, src, "a", rows({}, {}, {"qualifier": ""}, {"source_file": None}))
+    dedup_stream(spark, sources, f"{root}/out", f"{root}/checkpoint")
+    drop_file(spark, src, "b", rows({}, {"source_file": None}, {"time_gmt": "07:00"}, {"time_gmt": "07:00"}))
+    for _ in range(2):
+        dedup_stream(spark, sources, f"{root}/out", f"{root}/checkpoint")
+    got = sorted((r.time_gmt, r.qualifier is None, r.source_file is None) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [("06:00", False, False), ("06:00", True, False), ("06:00", True, True), ("07:00", True, False)]
+    assert not os.path.exists(f"{root}/checkpoint/state")
+
+
