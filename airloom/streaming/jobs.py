@@ -200,19 +200,25 @@ def alerts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]], root
                   thresholds: dict[int, float] = EXCEEDANCE_THRESHOLDS) -> None:
     """Alerts for current readings above their parameter's threshold, withdrawn when corrected below.
 
-    A streaming aggregation keeps the current version per reading key; each
-    micro-batch logs the keys whose current version changed, flagged when
-    above the threshold, so a later correction below it withdraws the alert.
+    A streaming aggregation keeps the versions of a monitor's day together, each
+    as its time and what ranks it. A micro-batch logs the readings of changed
+    days that were ever above the threshold, flagged when their current version
+    is, so a later correction below it withdraws the alert.
     """
     rows = _keyed(_parsed_union(spark, sources, max_files)).where(F.col("parameter_code").isin(list(thresholds)))
-    cur = rows.groupBy(*READING_KEY).agg(F.min_by(F.col("sample_measurement"), version_order(rows)).alias("value"))
+    # the later fields of the version order only part versions of equal value
+    version = F.struct(parse_date("date_of_last_change").alias("change"), batch_year().alias("batch"), F.col("sample_measurement").alias("value"))
+    days = rows.groupBy("feed", *MONITOR, "date_gmt").agg(F.collect_set(F.struct("time_gmt", version.alias("version"))).alias("versions"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        b = batch.withColumn("threshold", threshold_column(thresholds)).withColumn(
-            "alert", F.coalesce(F.col("value") > F.col("threshold").cast("float"), F.lit(False)))
-        append_updates(b, f"{root}/table", epoch)
-
-    q = (cur.writeStream.outputMode("update").foreachBatch(apply)
+        b = batch.withColumn("threshold", threshold_column(thresholds))
+        above = lambda value: F.coalesce(value > F.col("threshold").cast("float"), F.lit(False))
+        b = b.where(F.exists("versions", lambda v: above(v["version"]["value"]))).select("feed", *MONITOR, "date_gmt", "threshold", F.inline("versions"))
+        b = b.groupBy(*READING_KEY, "threshold").agg(F.max("version").alias("current"), F.bool_or(above(F.col("version.value"))).alias("ever"))
+        b = b.where("ever").select(*READING_KEY, "current.value", "threshold")
+        append_updates(b.withColumn("alert", above(F.col("value"))), f"{root}/table", epoch)
+
+    q = (days.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _run(q)
 

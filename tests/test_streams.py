@@ -84,3 +84,14 @@ def test_repeats_dropped_across_batches_without_state(spark):
     assert not os.path.exists(f"{root}/checkpoint/state")
 
 
+def test_alerts_log_only_readings_that_were_above(spark):
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="alerts-")
+    sources = {"gases": (src, "*.parquet")}
+    drop_file(spark, src, "a", rows({}, {"time_gmt": "07:00", "sample_measurement": "50"}, {"time_gmt": "08:00", "sample_measurement": None}))
+    alerts_stream(spark, sources, root)
+    assert [(r.time_gmt, r.alert) for r in spark.read.parquet(f"{root}/table").collect()] == [("06:00", True)]
+    # an older version that comes late raises no alert
+    drop_file(spark, src, "b", rows({"time_gmt": "07:00", "sample_measurement": "150", "date_of_last_change": "2021-01-15"}))
+    alerts_stream(spark, sources, root)
+    log = spark.read.parquet(f"{root}/table").where("_epoch > 0").select("time_gmt", "value", "alert").distinct()
+    assert sorted(tuple(r) for r in log.collect()) == [("06:00", 150.0, True), ("07:00", 50.0, False)]
