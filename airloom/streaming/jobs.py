@@ -147,15 +147,15 @@ def daily_counts_stream(spark: SparkSession, sources: dict[str, tuple[str, str]]
                         max_files: int | None = None) -> None:
     """Running count of distinct readings per site and GMT day.
 
-    Streaming deduplication keeps each (site, day, feed, parameter, POC,
-    time) once, however late it arrives; a streaming count per site and day
-    follows, and each micro-batch logs the counts it changed.
+    The state holds a day's readings (feed, parameter, POC and time) as a set
+    of 64-bit hashes, so each counts once, however late it arrives; each
+    micro-batch logs the counts it changed.
     """
     rows = _parsed_union(spark, sources, max_files).where(
         F.col("state_code").isNotNull() & F.col("county_code").isNotNull() & F.col("site_num").isNotNull()
         & F.col("date_gmt").isNotNull())
-    firsts = rows.dropDuplicates(SITE + ["date_gmt", "feed", "parameter_code", "poc", "time_gmt"])
-    counts = firsts.groupBy(*SITE, "date_gmt").agg(F.count(F.lit(1)).alias("readings"))
+    reading = F.xxhash64("feed", "parameter_code", "poc", F.col("time_gmt").isNull(), "time_gmt")
+    counts = rows.groupBy(*SITE, "date_gmt").agg(F.size(F.collect_set(reading)).cast("long").alias("readings"))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda b, e: append_updates(b, f"{root}/table", e))
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())

@@ -95,3 +95,11 @@ def test_alerts_log_only_readings_that_were_above(spark):
     alerts_stream(spark, sources, root)
     log = spark.read.parquet(f"{root}/table").where("_epoch > 0").select("time_gmt", "value", "alert").distinct()
     assert sorted(tuple(r) for r in log.collect()) == [("06:00", 150.0, True), ("07:00", 50.0, False)]
+def test_day_counts_keep_one_state_row_for_a_site_and_day(spark):
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="daily-")
+    drop_file(spark, src, "a", rows(*[{"time_gmt": f"{h:02d}:00", "poc": poc} for h in range(24) for poc in "12"], {"time_gmt": "05:30"}, {}))
+    daily_counts_stream(spark, {"gases": (src, "*.parquet")}, root)
+    assert [r.readings for r in read_current(spark, f"{root}/table", ["state_code", "county_code", "site_num", "date_gmt"]).collect()] == [49]
+    assert os.listdir(f"{root}/checkpoint/state") == ["0"]  # no second state with a row for each reading
+
+
