@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from airloom.functions.time import hour_index, reading_hour, reading_hour_index
 from airloom.operators.conform import conform_year
 from airloom.operators.star import DIMENSION_SPECS, build_facts
 from airloom.plans.marts import foreign_key_report, location_counts, metrics_with_date, primary_key_report
@@ -46,6 +47,21 @@ def warehouse(spark):
     return Warehouse(spark, tempfile.mkdtemp(prefix="wh-")).create_star_tables()
 
 
+def test_coordinates_that_round_alike_vote_together(spark):
+    rows = [reading(latitude=x, time_gmt=f"0{i}:00") for i, x in enumerate(["33.1211", "33.1212", "33.1213", "33.5", "33.5"])]
+    wh = warehouse(spark)
+    load_year(spark, silver_of(spark, rows), wh, 2020, digits=3)
+    assert [round(r.latitude, 3) for r in wh.table("dim_location").collect()] == [33.121]
+
+
+def test_hour_numbers_match_timestamps(spark):
+    times = ["00:00", "07:30", "23:59", "24:00", "7:30", "", None]
+    days = spark.createDataFrame([(d, t) for d in ("1969-12-31", "2020-02-29", None) for t in times], "d string, time_gmt string")
+    days = days.withColumn("date_gmt", F.col("d").cast("date"))
+    found = days.select(reading_hour_index().alias("a"), hour_index(reading_hour()).alias("b")).collect()
+    assert [r.a for r in found] == [r.b for r in found] and len({r.a for r in found}) == 7
+
+
 def test_tied_coordinates_keep_one_member(spark):
     silver = silver_of(spark, [reading(site_num="9", latitude="40.5", time_gmt="06:00"),
                                reading(site_num="9", latitude="40.25", time_gmt="07:00")])
