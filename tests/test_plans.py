@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from airloom.operators.versions import latest_versions
 from airloom.plans import warehouse_jobs
+from airloom.plans.analytics import rolling_8h_average
 from airloom.plans.inputs import parsed_readings
 from airloom.plans.marts import metrics_with_date
 from airloom.sources.silver import read_silver_year
@@ -51,3 +54,10 @@ def test_year_state_layout_reads_one_slice(spark, small_dir):
     import os
     folders = sorted(os.listdir(path))
     assert "extracted_year=__HIVE_DEFAULT_PARTITION__" in folders
+
+
+@pytest.mark.parametrize("job", [rolling_8h_average], ids=lambda j: j.__name__)
+def test_hours_of_a_monitor_are_shuffled_and_sorted_once(spark, small_dir, job):
+    p = plan(job(spark, small_dir))
+    assert p.count("Exchange hashpartitioning") == 1
+    assert p.count("Sort [") == 1
