@@ -6,7 +6,7 @@ import pytest
 
 from airloom.operators.versions import latest_versions
 from airloom.plans import warehouse_jobs
-from airloom.plans.analytics import rolling_8h_average, stuck_value_runs
+from airloom.plans.analytics import reporting_gaps, rolling_8h_average, stuck_value_runs
 from airloom.plans.inputs import parsed_readings
 from airloom.plans.marts import metrics_with_date
 from airloom.sources.silver import read_silver_year
@@ -56,7 +56,7 @@ def test_year_state_layout_reads_one_slice(spark, small_dir):
     assert "extracted_year=__HIVE_DEFAULT_PARTITION__" in folders
 
 
-@pytest.mark.parametrize("job", [rolling_8h_average, stuck_value_runs], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [rolling_8h_average, stuck_value_runs, reporting_gaps], ids=lambda j: j.__name__)
 def test_hours_of_a_monitor_are_shuffled_and_sorted_once(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert p.count("Exchange hashpartitioning") == 1
