@@ -10,6 +10,7 @@ from airloom.plans.analytics import reporting_gaps, rolling_8h_average, stuck_va
 from airloom.plans.inputs import parsed_readings
 from airloom.plans.marts import metrics_with_date
 from airloom.sources.silver import read_silver_year
+from airloom.sources.warehouse import Warehouse
 
 
 def plan(df) -> str:
@@ -61,3 +62,17 @@ def test_hours_of_a_monitor_are_shuffled_and_sorted_once(spark, small_dir, job):
     p = plan(job(spark, small_dir))
     assert p.count("Exchange hashpartitioning") == 1
     assert p.count("Sort [") == 1
+
+
+def test_members_come_from_counts_of_the_year(spark, small_dir, tmp_path, monkeypatch):
+    counted, merge = set(), Warehouse.insert_missing
+
+    def watched(self, name, members, *args, **more):
+        if "InMemoryTableScan" in plan(members):
+            counted.add(name)
+        merge(self, name, members, *args, **more)
+
+    monkeypatch.setattr(Warehouse, "insert_missing", watched)
+    silver = warehouse_jobs.session_silver(spark, small_dir)
+    warehouse_jobs.load_year(spark, silver, Warehouse(spark, str(tmp_path)).create_star_tables(), 2021)
+    assert counted == {"dim_unit", "dim_parameter", "dim_method", "dim_location"}
